@@ -62,19 +62,17 @@ def attach_valid(facts: DataFrame, dim: DataFrame, key: str, date_col: str,
     Facts with a NULL key or date, or no valid row, get NULLs.
     """
     dim_key = dim_key or key
-    wanted = list(dict.fromkeys([start, *columns]))
-    d = (dim.select(F.col(dim_key).alias("_k"), *[F.col(c) for c in dict.fromkeys([start, end, *columns])])
-         .dropDuplicates())
-    pairs = (facts.select(F.col(key).alias("_k"), F.col(date_col).alias("_d"))
-             .where(F.col("_k").isNotNull() & F.col("_d").isNotNull()).distinct())
-    matched = pairs.join(d, on=[pairs["_k"] == d["_k"],
-                                d[start] <= pairs["_d"],
-                                d[end].isNull() | (d[end] >= pairs["_d"])]) \
-        .select(pairs["_k"], pairs["_d"], *[d[c] for c in wanted])
-    winners = latest_by(matched, ["_k", "_d"], start) \
-        .select("_k", "_d", *[F.col(c).alias(prefix + c) for c in columns])
-    out = facts.join(winners, on=[facts[key] == winners["_k"], facts[date_col] == winners["_d"]], how="left")
-    return out.drop("_k", "_d")
+    names = [f"_c{i}" for i in range(len(columns))]
+    d = dim.select(F.col(dim_key).alias("_k"), F.col(start).alias("_s"), F.col(end).alias("_e"),
+                   *[F.col(c).alias(n) for c, n in zip(columns, names)]).dropDuplicates()
+    pairs = (facts.select(F.col(key).alias("_pk"), F.col(date_col).alias("_pd"))
+             .where(F.col("_pk").isNotNull() & F.col("_pd").isNotNull()).distinct())
+    matched = pairs.join(d, on=(F.col("_pk") == F.col("_k")) & (F.col("_s") <= F.col("_pd"))
+                         & (F.col("_e").isNull() | (F.col("_e") >= F.col("_pd"))))
+    winners = matched.groupBy("_pk", "_pd").agg(F.max_by(F.struct(*names), F.col("_s")).alias("_w")) \
+        .select("_pk", "_pd", *[F.col(f"_w.{n}").alias(prefix + c) for c, n in zip(columns, names)])
+    out = facts.join(winners, on=(F.col(key) == F.col("_pk")) & (F.col(date_col) == F.col("_pd")), how="left")
+    return out.drop("_pk", "_pd")
 
 
 def explode_days(dim: DataFrame, first: dt.date, last: dt.date, start: str, end: str,

@@ -78,7 +78,9 @@ def replace_dates(wh: Warehouse, layer: str, table: str, df: DataFrame, date_col
     empty. Rerunning with the same inputs gives the same table.
     """
     rows = df.where((F.col(date_col) >= lit_date(first)) & (F.col(date_col) <= lit_date(last)))
-    ordered = rows.select(*[c for c in df.columns if c != date_col], date_col)
+    # Rebalance on the date: each date is written by few tasks (few files per
+    # partition), while adaptive execution still splits a date too large for one.
+    ordered = rows.select(*[c for c in df.columns if c != date_col], date_col).hint("rebalance", date_col)
     name = wh.partitioned_table(layer, table, ordered, date_col)
     observed, obs = count_while_writing(ordered, date_col=date_col)
     observed.write.insertInto(name, overwrite=True)
