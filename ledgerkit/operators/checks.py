@@ -42,7 +42,11 @@ def posting_quality(postings: DataFrame) -> DataFrame:
     Rows are first counted per group of identical rows (a partial
     aggregate), then per month, so repeats are exact without a second pass.
     """
-    groups = postings.groupBy(*POSTING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    return quality_from_groups(postings.groupBy(*POSTING_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+
+
+def quality_from_groups(groups: DataFrame) -> DataFrame:
+    """Monthly quality counts from groups of identical posting rows (column n: copies)."""
     n = F.col("n")
 
     def rows_where(cond):

@@ -317,3 +317,18 @@ def account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(closing_c - opening_c - (credit - debit))
     return rows.select("month_start", "account_rk", F.col("opening").cast(AMOUNT), debit.alias("debit"),
                        credit.alias("credit"), F.col("closing").cast(AMOUNT), diff.cast(AMOUNT).alias("difference"))
+
+
+def daily_turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each ledger account's daily rouble debit and credit turnover
+    for January 2019 from the same weekdays of the last twelve weeks of 2018."""
+    from ledgerkit.operators.models import weekday_forecast
+    daily = daily_ledger_turnover(spark, data_dir).where(F.col("ledger_account").isNotNull())
+    return weekday_forecast(daily, "ledger_account", ["debet_amount_rub", "credit_amount_rub"], YEAR_LAST,
+                            dt.date(2019, 1, 1), dt.date(2019, 1, 31))
+
+
+def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every posting for how unusual its amounts are for its accounts."""
+    from ledgerkit.operators.models import amount_anomaly_scores
+    return amount_anomaly_scores(Inputs(spark, data_dir).postings)
