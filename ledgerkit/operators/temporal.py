@@ -101,8 +101,12 @@ def versions_by_month(dim: DataFrame, key: str | Sequence[str], first: dt.date,
     """Per key and month of [first, last]: the overlapping row with the latest start."""
     keys = [key] if isinstance(key, str) else list(key)
     lo, hi = lit_date(first), lit_date(last)
+    # A row overlaps a month when start <= month end and end >= month start
+    # (NULL end open); compared per month, so a row is kept when its start
+    # month is not after its end month.
     clipped = dim.dropDuplicates().where(
-        overlaps(first, last, start, end) & (F.col(end).isNull() | (F.col(end) >= F.col(start))))
+        overlaps(first, last, start, end)
+        & (F.col(end).isNull() | (F.trunc(F.col(end), "month") >= F.trunc(F.col(start), "month"))))
     months = clipped.withColumn(month_col, F.explode(month_sequence(
         F.greatest(F.col(start), lo), F.least(F.coalesce(F.col(end), hi), hi))))
     return latest_by(months, [*keys, month_col], start)

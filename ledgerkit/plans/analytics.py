@@ -21,6 +21,8 @@ from ledgerkit.plans.common import (SEED_DAY, YEAR, YEAR_FIRST, YEAR_LAST, Input
 from ledgerkit.schemas import ACTIVE, AMOUNT, PASSIVE, RUB
 
 MONTHS = year_months(YEAR)
+ACCOUNT_COLUMNS = ("account_rk", "data_actual_date", "data_actual_end_date", "account_number", "char_type",
+                   "currency_rk", "currency_code")
 SNAPSHOT_DAY = dt.date(2018, 6, 30)
 # Debit legs worth at least this many roubles are reported by large_postings.
 LARGE_POSTING_RUB = 10_000_000
@@ -189,7 +191,7 @@ def account_snapshot_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's version valid on the snapshot day."""
     a = Inputs(spark, data_dir).accounts
     s = temporal.snapshot_on(a, "account_rk", SNAPSHOT_DAY)
-    return s.select(*a.columns)
+    return s.select(*ACCOUNT_COLUMNS)
 
 
 def accounts_valid_during_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +199,7 @@ def accounts_valid_during_month(spark: SparkSession, data_dir: str) -> DataFrame
     a = Inputs(spark, data_dir).accounts
     v = temporal.versions_by_month(a, "account_rk", YEAR_FIRST, YEAR_LAST,
                                    "data_actual_date", "data_actual_end_date")
-    return v.select("month_start", *a.columns)
+    return v.select("month_start", *ACCOUNT_COLUMNS)
 
 
 def classify_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
