@@ -50,29 +50,58 @@ def latest_by(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
 
 
+def winner_segments(dim: DataFrame, key: str, start: str, end: str, columns: Sequence[str]) -> DataFrame:
+    """Disjoint validity segments per key, each with the winning row's columns.
+
+    The days on which the set of valid rows of a key can change are its
+    starts and its ends + 1; between two such boundaries the winner (the
+    valid row with the latest start) is constant. Segments are found on
+    intervals, never on days, so their number grows with the rows of
+    ``dim``, not with the length of the intervals. Columns: key, seg_from,
+    seg_to (NULL = open), ``columns``. Days no row covers have no segment.
+    """
+    cols = list(dict.fromkeys(columns))
+    rows = dim.select(key, start, end, *[c for c in cols if c not in (key, start, end)]).dropDuplicates() \
+        .where(F.col(key).isNotNull() & F.col(start).isNotNull()
+               & (F.col(end).isNull() | (F.col(end) >= F.col(start))))
+    bounds = rows.select(key, F.col(start).alias("b")) \
+        .unionByName(rows.where(F.col(end).isNotNull()).select(key, F.date_add(end, 1).alias("b"))).distinct()
+    nxt = F.lead("b").over(Window.partitionBy(key).orderBy("b"))
+    segs = bounds.select(key, F.col("b").alias("seg_from"), F.date_sub(nxt, 1).alias("seg_to"))
+    cand = segs.join(rows.withColumnRenamed(key, "_rk"),
+                     (F.col(key) == F.col("_rk")) & (F.col(start) <= F.col("seg_from"))
+                     & (F.col(end).isNull() | (F.col(end) >= F.col("seg_from"))))
+    packed = F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), F.col(start)).alias("_w")
+    won = cand.groupBy(key, "seg_from", "seg_to").agg(packed)
+    return won.select(key, "seg_from", "seg_to", *[F.col(f"_w.{c}").alias(c) for c in cols])
+
+
 def attach_valid(facts: DataFrame, dim: DataFrame, key: str, date_col: str,
                  columns: Sequence[str], start: str, end: str,
                  dim_key: str | None = None, prefix: str = "") -> DataFrame:
     """As-of left join: add ``columns`` of the ``dim`` row valid on each fact's date.
 
-    A fact never multiplies: the lookup runs on the distinct (key, date)
-    pairs of the facts (a partial aggregate, so a hot key shrinks to its
-    distinct days), picks the latest valid start per pair, and joins back on
-    the equality (key, date), which spreads a hot key over its days.
+    Facts are range-joined to the key's disjoint winner segments, so each
+    fact matches at most one segment and never multiplies; no aggregation
+    over the facts is needed. The segments are broadcast when a row count
+    proves them small (exchange rates, a ledger directory); otherwise the
+    join is shuffled on the key and adaptive execution splits a hot key.
     Facts with a NULL key or date, or no valid row, get NULLs.
     """
+    from ledgerkit.sources.tables import broadcast_if_small
+
     dim_key = dim_key or key
+    d = dim.withColumnRenamed(dim_key, "_k") if dim_key != "_k" else dim
+    segs = winner_segments(d, "_k", start, end, columns)
     names = [f"_c{i}" for i in range(len(columns))]
-    d = dim.select(F.col(dim_key).alias("_k"), F.col(start).alias("_s"), F.col(end).alias("_e"),
-                   *[F.col(c).alias(n) for c, n in zip(columns, names)]).dropDuplicates()
-    pairs = (facts.select(F.col(key).alias("_pk"), F.col(date_col).alias("_pd"))
-             .where(F.col("_pk").isNotNull() & F.col("_pd").isNotNull()).distinct())
-    matched = pairs.join(d, on=(F.col("_pk") == F.col("_k")) & (F.col("_s") <= F.col("_pd"))
-                         & (F.col("_e").isNull() | (F.col("_e") >= F.col("_pd"))))
-    winners = matched.groupBy("_pk", "_pd").agg(F.max_by(F.struct(*names), F.col("_s")).alias("_w")) \
-        .select("_pk", "_pd", *[F.col(f"_w.{n}").alias(prefix + c) for c, n in zip(columns, names)])
-    out = facts.join(winners, on=(F.col(key) == F.col("_pk")) & (F.col(date_col) == F.col("_pd")), how="left")
-    return out.drop("_pk", "_pd")
+    segs = segs.select("_k", F.col("seg_from").alias("_sf"), F.col("seg_to").alias("_st"),
+                       *[F.col(c).alias(n) for c, n in zip(columns, names)])
+    segs = broadcast_if_small(segs)
+    cond = (F.col(key) == F.col("_k")) & (F.col(date_col) >= F.col("_sf")) \
+        & (F.col("_st").isNull() | (F.col(date_col) <= F.col("_st")))
+    out = facts.join(segs, on=cond, how="left")
+    return out.select(*[F.col(c) for c in facts.columns],
+                      *[F.col(n).alias(prefix + c) for c, n in zip(columns, names)])
 
 
 def explode_days(dim: DataFrame, first: dt.date, last: dt.date, start: str, end: str,
@@ -91,9 +120,18 @@ def explode_days(dim: DataFrame, first: dt.date, last: dt.date, start: str, end:
 def versions_by_day(dim: DataFrame, key: str, first: dt.date, last: dt.date,
                     start: str = ACCOUNT_INTERVAL[0], end: str = ACCOUNT_INTERVAL[1],
                     day_col: str = "on_date") -> DataFrame:
-    """Per key and day of [first, last] with a valid row: that day's winning row."""
-    days = explode_days(dim.dropDuplicates(), first, last, start, end, day_col)
-    return latest_by(days, [key, day_col], start)
+    """Per key and day of [first, last] with a valid row: that day's winning row.
+
+    Exploded from the disjoint winner segments clipped to the range, so
+    each key and day appears once without aggregating the days.
+    """
+    columns = [c for c in dim.columns if c != key]
+    segs = winner_segments(dim, key, start, end, columns)
+    lo, hi = lit_date(first), lit_date(last)
+    segs = segs.where((F.col("seg_from") <= hi) & (F.col("seg_to").isNull() | (F.col("seg_to") >= lo)))
+    days = segs.withColumn(day_col, F.explode(day_sequence(
+        F.greatest(F.col("seg_from"), lo), F.least(F.coalesce(F.col("seg_to"), hi), hi))))
+    return days.select(key, day_col, *columns)
 
 
 def versions_by_month(dim: DataFrame, key: str | Sequence[str], first: dt.date, last: dt.date,
