@@ -16,3 +16,18 @@ def load(name: str) -> str:
 
 def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+# Statements that others embed as subqueries, by placeholder.
+_PARTS = {"__TURNOVER__": "fill_account_turnover", "__BALANCES__": "fill_account_balance",
+          "__LEGS__": "posting_legs_with_currency"}
+
+
+def expand(name: str) -> str:
+    """The statement ``name`` with every embedded statement substituted."""
+    sql = load(name)
+    for _ in range(len(_PARTS) + 1):
+        for marker, part in _PARTS.items():
+            if marker in sql:
+                sql = sql.replace(marker, load(part))
+    return sql
