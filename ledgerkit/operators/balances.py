@@ -19,10 +19,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.dates import lit_date
+from ledgerkit.functions.dates import day_sequence, lit_date
 from ledgerkit.functions.money import to_rub
 from ledgerkit.operators.postings import attach_rate
-from ledgerkit.operators.temporal import versions_by_day
+from ledgerkit.operators.temporal import versions_by_day, winner_segments
+from ledgerkit.sources.tables import broadcast_if_small
 from ledgerkit.schemas import ACTIVE, AMOUNT, PASSIVE, RUB
 
 
@@ -90,18 +91,89 @@ def roll_forward(grid: DataFrame, opening: DataFrame, first: dt.date) -> DataFra
         .cast(RUB).alias("balance_out_rub"))
 
 
+def roll_forward_by_account(accounts: DataFrame, turnover: DataFrame, opening: DataFrame,
+                            first: dt.date, last: dt.date) -> DataFrame:
+    """Closing balances of every valid account-day of [first, last], continuing
+    the opening rows (account_rk, balance_out, balance_out_rub) of first - 1.
+
+    Same rule as ``roll_forward``, planned around the fact that a balance
+    only changes on days with turnover:
+
+    1. Validity segments with a signable side are clipped to the range and
+       grouped into islands of consecutive days (a small table: it grows
+       with account versions, not with days).
+    2. Change points are the first day of each island, the opening (for the
+       island that starts on ``first``) and each turnover row, signed by the
+       side of its own segment. Turnover on days without a segment is dropped.
+    3. A running sum per island over the change points gives the balance at
+       each of them; each change point is then exploded over the days up to
+       the next one (or the island's end).
+
+    The sort covers the change points only; the dense account-day grid is
+    produced by the final explode, already in its partition.
+    """
+    lo, hi = lit_date(first), lit_date(last)
+    segs = winner_segments(accounts, "account_rk", "data_actual_date", "data_actual_end_date", ["char_type"])
+    segs = segs.where(F.col("char_type").isin(ACTIVE, PASSIVE) & (F.col("seg_from") <= hi)
+                      & (F.col("seg_to").isNull() | (F.col("seg_to") >= lo))) \
+        .select("account_rk", "char_type", F.greatest("seg_from", lo).alias("s"),
+                F.least(F.coalesce("seg_to", hi), hi).alias("e"))
+    by_start = Window.partitionBy("account_rk").orderBy("s")
+    new_run = F.coalesce(F.date_add(F.lag("e").over(by_start), 1) != F.col("s"), F.lit(True))
+    segs = segs.withColumn("run_start", F.when(new_run, F.col("s")))
+    segs = segs.withColumn("island", F.last("run_start", ignorenulls=True)
+                           .over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    segs = segs.withColumn("island_end", F.max("e").over(Window.partitionBy("account_rk", "island")))
+    segs = materialize_small(segs)
+    islands = segs.select("account_rk", "island", "island_end").distinct()
+
+    zero_a, zero_r = F.lit(0).cast(AMOUNT), F.lit(0).cast(RUB)
+    starts = islands.select("account_rk", "island", F.col("island").alias("on_date"),
+                            zero_a.alias("signed"), zero_r.alias("signed_r"))
+    opens = opening.select("account_rk", lo.alias("island"),
+                           F.coalesce("balance_out", zero_a).alias("signed"),
+                           F.coalesce("balance_out_rub", zero_r).alias("signed_r")) \
+        .join(islands.select("account_rk", "island"), ["account_rk", "island"], "left_semi") \
+        .select("account_rk", "island", F.col("island").alias("on_date"), "signed", "signed_r")
+    t = turnover.where((F.col("on_date") >= lo) & (F.col("on_date") <= hi))
+    seg_side = segs.select(F.col("account_rk").alias("_acc"), "char_type", "island", "s", "e")
+    t = t.join(broadcast_if_small(seg_side), (F.col("account_rk") == F.col("_acc"))
+               & (F.col("on_date") >= F.col("s")) & (F.col("on_date") <= F.col("e")))
+    passive = F.col("char_type") == PASSIVE
+    moves = t.select("account_rk", "island", "on_date",
+                     F.when(passive, F.col("credit_amount") - F.col("debet_amount"))
+                     .otherwise(F.col("debet_amount") - F.col("credit_amount")).alias("signed"),
+                     F.when(passive, F.col("credit_amount_rub") - F.col("debet_amount_rub"))
+                     .otherwise(F.col("debet_amount_rub") - F.col("credit_amount_rub")).alias("signed_r"))
+    points = starts.unionByName(opens).unionByName(moves) \
+        .groupBy("account_rk", "island", "on_date") \
+        .agg(F.sum("signed").alias("signed"), F.sum("signed_r").alias("signed_r"))
+    w = Window.partitionBy("account_rk", "island").orderBy("on_date")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    points = points.select("account_rk", "island", "on_date",
+                           F.sum("signed").over(running).cast(AMOUNT).alias("balance_out"),
+                           F.sum("signed_r").over(running).cast(RUB).alias("balance_out_rub"),
+                           F.date_sub(F.lead("on_date").over(w), 1).alias("until"))
+    points = points.join(islands, ["account_rk", "island"])
+    days = day_sequence(F.col("on_date"), F.coalesce(F.col("until"), F.col("island_end")))
+    return points.select(F.explode(days).alias("on_date"), "account_rk", "balance_out", "balance_out_rub")
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate used several times in one plan."""
+    return df.checkpoint(eager=True)
+
+
 def account_balances(accounts: DataFrame, turnover: DataFrame, balances: DataFrame, rates: DataFrame,
                      seed_day: dt.date, last: dt.date) -> DataFrame:
     """The balance mart from the seed day through ``last``: seed rows plus
     every valid account-day after it."""
     seed = seed_balances(balances, rates, seed_day)
     first = seed_day + dt.timedelta(days=1)
-    grid = account_day_grid(accounts, turnover, first, last)
-    return seed.unionByName(roll_forward(grid, seed, first))
+    return seed.unionByName(roll_forward_by_account(accounts, turnover, seed, first, last))
 
 
 def extend_balances(accounts: DataFrame, turnover: DataFrame, stored_last_day: DataFrame,
                     first: dt.date, last: dt.date) -> DataFrame:
     """Balances for [first, last] continuing from stored rows of first - 1."""
-    grid = account_day_grid(accounts, turnover, first, last)
-    return roll_forward(grid, stored_last_day, first)
+    return roll_forward_by_account(accounts, turnover, stored_last_day, first, last)
