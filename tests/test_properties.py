@@ -157,3 +157,16 @@ def test_decimal_scale_is_kept(spark, small_dir):
     schema = {f.name: f.dataType.simpleString() for f in analytics.account_balance_year(spark, small_dir).schema}
     assert schema["balance_out_rub"] == "decimal(30,10)"
     assert schema["balance_out"] == "decimal(20,2)"
+
+
+def test_extract_stream_equals_batch_load(spark, small_dir):
+    from ledgerkit.plans import loads
+    from ledgerkit.schemas import DETAIL_TABLES
+    from ledgerkit.streaming import jobs
+    root = new_run_dir(spark, "extract_stream_test")
+    status = jobs.extract_load_stream(spark, f"{small_dir}/extract_lines.parquet", root)
+    assert rows_of(status) == rows_of(loads.load_csv_extracts(spark, small_dir))
+    wh = Warehouse(spark, root)
+    lines = Inputs(spark, small_dir).extract_lines
+    for table in DETAIL_TABLES:
+        assert rows_of(wh.read("ds", table)) == rows_of(loads.table_after_loads(lines, table)), table
