@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import lit_date
 from ledgerkit.schemas import RUB
+from ledgerkit.sources.tables import broadcast_if_small
 
 
 def weekday_forecast(daily: DataFrame, key: str, measures: list[str], train_last: dt.date,
@@ -62,7 +63,11 @@ def amount_anomaly_scores(postings: DataFrame) -> DataFrame:
                                                       F.col("med").alias("d_med"), F.col("scale").alias("d_scale"))
     cre = stats.where(F.col("side") == "credit").select(F.col("account_rk").alias("credit_account_rk"),
                                                        F.col("med").alias("c_med"), F.col("scale").alias("c_scale"))
-    rows = postings.join(deb, "debet_account_rk", "left").join(cre, "credit_account_rk", "left")
+    # Per-account statistics are broadcast only when a row count proves them
+    # small; otherwise the joins shuffle on the account and adaptive
+    # execution splits the hot correspondent account.
+    rows = postings.join(broadcast_if_small(deb), "debet_account_rk", "left") \
+        .join(broadcast_if_small(cre), "credit_account_rk", "left")
     zd = F.coalesce(F.abs(log_size("debet_amount") - F.col("d_med")) / F.col("d_scale"), F.lit(0.0))
     zc = F.coalesce(F.abs(log_size("credit_amount") - F.col("c_med")) / F.col("c_scale"), F.lit(0.0))
     non_pos = F.coalesce((F.col("debet_amount") <= 0) | (F.col("credit_amount") <= 0), F.lit(False))

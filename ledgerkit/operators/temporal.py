@@ -150,6 +150,20 @@ def versions_by_month(dim: DataFrame, key: str | Sequence[str], first: dt.date,
     return latest_by(months, [*keys, month_col], start)
 
 
+def months_fully_covered(dim: DataFrame, key: str, start: str, end: str,
+                         first: dt.date, last: dt.date) -> DataFrame:
+    """(key, month_start) for each month of [first, last] on every day of
+    which some row of the key is valid, computed on disjoint segments."""
+    lo, hi = lit_date(first), lit_date(last)
+    segs = winner_segments(dim, key, start, end, [start])
+    segs = segs.where((F.col("seg_from") <= hi) & (F.col("seg_to").isNull() | (F.col("seg_to") >= lo))) \
+        .select(key, F.greatest("seg_from", lo).alias("s"), F.least(F.coalesce("seg_to", hi), hi).alias("e"))
+    months = segs.withColumn("month_start", F.explode(month_sequence(F.col("s"), F.col("e"))))
+    covered = F.datediff(F.least("e", F.last_day("month_start")), F.greatest("s", "month_start")) + 1
+    per = months.groupBy(key, "month_start").agg(F.sum(covered).alias("days"))
+    return per.where(F.col("days") == F.dayofmonth(F.last_day("month_start"))).select(key, "month_start")
+
+
 def pairwise_overlaps(dim: DataFrame, key: str, start: str, end: str,
                       extra: Sequence[str] = ()) -> DataFrame:
     """Pairs of rows of one key whose intervals share a day.

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.dates import lit_date, year_months
+from ledgerkit.functions.dates import lit_date, month_sequence, year_months
 from ledgerkit.functions.money import sum_amount, sum_rub, to_rub
 from ledgerkit.operators import report, temporal
 from ledgerkit.operators.balances import account_day_grid
@@ -26,6 +26,8 @@ ACCOUNT_COLUMNS = ("account_rk", "data_actual_date", "data_actual_end_date", "ac
 SNAPSHOT_DAY = dt.date(2018, 6, 30)
 # Debit legs worth at least this many roubles are reported by large_postings.
 LARGE_POSTING_RUB = 10_000_000
+# Hash buckets per month in the first phase of the top-k ranking.
+TOP_K_BUCKETS = 64
 
 
 def account_turnover_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +67,20 @@ def daily_ledger_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_accounts_by_turnover(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` accounts by rouble turnover in each month (ties: smaller id).
 
-    The ranking window is partitioned by month after the per-account
-    aggregate, so each task ranks one month's accounts; only the ranked
-    prefix leaves it.
+    Two-phase top-k: accounts are first ranked within (month, hash bucket)
+    and only each bucket's best ``top`` survive, so no task sorts a whole
+    month; the final ranking per month sees at most buckets x top rows.
     """
     t = turnover_mart(Inputs(spark, data_dir))
     per = t.groupBy(F.trunc("on_date", "month").alias("month_start"), "account_rk").agg(
         F.sum(F.col("debet_amount_rub") + F.col("credit_amount_rub")).cast(RUB).alias("turnover_rub"))
-    w = Window.partitionBy("month_start").orderBy(F.col("turnover_rub").desc(), F.col("account_rk"))
-    return per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top) \
+    order = [F.col("turnover_rub").desc(), F.col("account_rk")]
+    bucket = F.pmod(F.xxhash64("account_rk"), F.lit(TOP_K_BUCKETS))
+    local = per.withColumn("_b", bucket) \
+        .withColumn("_r", F.row_number().over(Window.partitionBy("month_start", "_b").orderBy(*order))) \
+        .where(F.col("_r") <= top)
+    w = Window.partitionBy("month_start").orderBy(*order)
+    return local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top) \
         .select("month_start", F.col("rank").cast("int"), "account_rk", "turnover_rub")
 
 
@@ -91,15 +98,15 @@ def negative_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts valid on every day of a month that no posting of the month names."""
+    """Accounts valid on every day of a month that no posting of the month names.
+
+    Validity is measured on the disjoint validity segments, clipped to each
+    month they touch: an account is valid all month when its covered days
+    add up to the month's length. No account-day rows are generated.
+    """
     inp = Inputs(spark, data_dir)
-    days = temporal.explode_days(inp.accounts.select("account_rk", "data_actual_date", "data_actual_end_date")
-                                 .dropDuplicates(), YEAR_FIRST, YEAR_LAST,
-                                 "data_actual_date", "data_actual_end_date")
-    valid_days = days.select("account_rk", "on_date").distinct()
-    full = valid_days.groupBy("account_rk", F.trunc("on_date", "month").alias("month_start")) \
-        .agg(F.count(F.lit(1)).alias("n")) \
-        .where(F.col("n") == F.dayofmonth(F.last_day("month_start")))
+    full = temporal.months_fully_covered(inp.accounts, "account_rk", "data_actual_date", "data_actual_end_date",
+                                         YEAR_FIRST, YEAR_LAST)
     legs = posting_legs(inp.postings.where((F.col("oper_date") >= lit_date(YEAR_FIRST))
                                            & (F.col("oper_date") <= lit_date(YEAR_LAST))))
     active = legs.select("account_rk", F.trunc("oper_date", "month").alias("month_start")).distinct()
@@ -287,20 +294,22 @@ def account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For accounts valid all month with one side: closing = opening + signed turnover."""
     inp = Inputs(spark, data_dir)
     t, b = year_marts(inp)
-    days = temporal.versions_by_day(inp.accounts.select("account_rk", "data_actual_date", "data_actual_end_date",
-                                                        "char_type"),
-                                    "account_rk", SEED_DAY, YEAR_LAST)
-    # Each day belongs to its own month, and the day before a month also to that month.
-    tagged = days.select("account_rk", "char_type", F.explode(F.array_distinct(F.array(
-        F.trunc("on_date", "month"), F.trunc(F.date_add("on_date", 1), "month")))).alias("month_start"),
-        "on_date")
-    tagged = tagged.where((F.col("month_start") >= lit_date(YEAR_FIRST))
-                          & (F.col("on_date") >= F.date_sub("month_start", 1))
-                          & (F.col("on_date") <= F.last_day("month_start")))
-    qual = tagged.groupBy("month_start", "account_rk").agg(
-        F.count(F.lit(1)).alias("n"), F.min("char_type").alias("side"),
-        F.max("char_type").alias("side_max")) \
-        .where((F.col("n") == F.dayofmonth(F.last_day("month_start")) + 1)
+    # Validity on the disjoint segments: a month qualifies when its segments
+    # cover every day from the day before the month to its end, all with
+    # one side. No account-day rows are generated.
+    segs = temporal.winner_segments(inp.accounts, "account_rk", "data_actual_date", "data_actual_end_date",
+                                    ["char_type"])
+    lo, hi = lit_date(SEED_DAY), lit_date(YEAR_LAST)
+    segs = segs.where((F.col("seg_from") <= hi) & (F.col("seg_to").isNull() | (F.col("seg_to") >= lo))) \
+        .select("account_rk", "char_type", F.greatest("seg_from", lo).alias("s"),
+                F.least(F.coalesce("seg_to", hi), hi).alias("e"))
+    months = segs.withColumn("month_start", F.explode(month_sequence(F.col("s"), F.date_add("e", 1)))) \
+        .where(F.col("month_start").between(lit_date(YEAR_FIRST), hi))
+    covered = F.datediff(F.least("e", F.last_day("month_start")), F.greatest("s", F.date_sub("month_start", 1))) + 1
+    qual = months.where(covered > 0).groupBy("month_start", "account_rk").agg(
+        F.sum(covered).alias("n"), F.min("char_type").alias("side"), F.max("char_type").alias("side_max"),
+        F.count(F.when(F.col("char_type").isNull(), 1)).alias("null_sides")) \
+        .where((F.col("n") == F.dayofmonth(F.last_day("month_start")) + 1) & (F.col("null_sides") == 0)
                & (F.col("side") == F.col("side_max")) & F.col("side").isin(ACTIVE, PASSIVE))
     bal = b.where(F.col("on_date") == F.last_day("on_date")).select("account_rk", "on_date", "balance_out")
     opening = bal.select("account_rk", F.date_add("on_date", 1).alias("month_start"),
