@@ -86,10 +86,13 @@ def replace_dates(wh: Warehouse, layer: str, table: str, df: DataFrame, date_col
     observed.write.insertInto(name, overwrite=True)
     written = int(obs.get["rows"])
     new_dates = set(obs.get["dates"] or [])
-    # Dates of the range still stored: at most one per day of the range.
-    present = {r[0] for r in wh.read(layer, table).where(
-        (F.col(date_col) >= lit_date(first)) & (F.col(date_col) <= lit_date(last))
-    ).select(date_col).distinct().collect()}
+    # Dates of the range still stored but not rewritten (at most one per day
+    # of the range); none can exist when every day of the range got rows.
+    present = set()
+    if len(new_dates) < (last - first).days + 1:
+        present = {r[0] for r in wh.read(layer, table).where(
+            (F.col(date_col) >= lit_date(first)) & (F.col(date_col) <= lit_date(last))
+        ).select(date_col).distinct().collect()}
     for day in sorted(present - new_dates):
         wh.spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{date_col}` = DATE'{day.isoformat()}') "
                      f"SELECT {', '.join('NULL' for _ in ordered.columns[:-1])} WHERE false")
