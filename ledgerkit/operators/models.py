@@ -18,18 +18,24 @@ from ledgerkit.sources.tables import broadcast_if_small
 
 def weekday_forecast(daily: DataFrame, key: str, measures: list[str], train_last: dt.date,
                      horizon_first: dt.date, horizon_last: dt.date, weeks: int = 12) -> DataFrame:
-    """Seasonal-naive forecast: for each key and day of the horizon, the mean
-    of each measure on the same weekday over the last ``weeks`` weeks of
-    training data, quiet days counting as zero.
+    """Seasonal median forecast: for each key and day of the horizon, the
+    median of each measure on the same weekday over the last ``weeks`` weeks
+    of training data, quiet days counting as zero.
 
-    ``daily`` holds (key, on_date, measures...) with one row per key and
-    day with activity.
+    Daily turnover is sparse and heavy-tailed (rare very large payments), so
+    the median, which minimises absolute error, is used rather than the
+    mean. ``daily`` holds (key, on_date, measures...) with one row per key
+    and day with activity; the training series is made dense per key by
+    exploding the training days (weeks x 7 rows per key).
     """
     train_first = train_last - dt.timedelta(days=7 * weeks - 1)
-    window = daily.where((F.col("on_date") >= lit_date(train_first)) & (F.col("on_date") <= lit_date(train_last)))
-    per_weekday = window.groupBy(key, F.dayofweek("on_date").alias("dow")).agg(
-        *[(F.sum(m) / F.lit(weeks)).cast(RUB).alias(m) for m in measures])
     keys = daily.select(key).distinct()
+    train_days = keys.select(key, F.explode(F.sequence(lit_date(train_first), lit_date(train_last),
+                                                       F.expr("INTERVAL 1 DAY"))).alias("on_date"))
+    window = daily.where((F.col("on_date") >= lit_date(train_first)) & (F.col("on_date") <= lit_date(train_last)))
+    dense = train_days.join(window.select(key, "on_date", *measures), [key, "on_date"], "left")
+    per_weekday = dense.groupBy(key, F.dayofweek("on_date").alias("dow")).agg(
+        *[F.median(F.coalesce(F.col(m).cast("double"), F.lit(0.0))).cast(RUB).alias(m) for m in measures])
     horizon = keys.select(key, F.explode(F.sequence(lit_date(horizon_first), lit_date(horizon_last),
                                                     F.expr("INTERVAL 1 DAY"))).alias("on_date"))
     out = horizon.withColumn("dow", F.dayofweek("on_date")).join(per_weekday, [key, "dow"], "left")
