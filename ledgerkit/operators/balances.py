@@ -168,7 +168,9 @@ def account_balances(accounts: DataFrame, turnover: DataFrame, balances: DataFra
                      seed_day: dt.date, last: dt.date) -> DataFrame:
     """The balance mart from the seed day through ``last``: seed rows plus
     every valid account-day after it."""
-    seed = seed_balances(balances, rates, seed_day)
+    # The seed rows are both output rows and the opening of the roll-forward:
+    # checkpoint them so they are computed once.
+    seed = materialize_small(seed_balances(balances, rates, seed_day))
     first = seed_day + dt.timedelta(days=1)
     return seed.unionByName(roll_forward_by_account(accounts, turnover, seed, first, last))
 

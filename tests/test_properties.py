@@ -170,3 +170,14 @@ def test_extract_stream_equals_batch_load(spark, small_dir):
     lines = Inputs(spark, small_dir).extract_lines
     for table in DETAIL_TABLES:
         assert rows_of(wh.read("ds", table)) == rows_of(loads.table_after_loads(lines, table)), table
+
+
+def test_dense_and_change_point_roll_forward_agree(spark, small_dir):
+    from ledgerkit.operators.balances import account_day_grid, roll_forward, roll_forward_by_account, seed_balances
+    inp = Inputs(spark, small_dir)
+    turnover = turnover_mart(inp)
+    seed = seed_balances(inp.balances, inp.rates, SEED_DAY)
+    first = SEED_DAY + dt.timedelta(days=1)
+    dense = roll_forward(account_day_grid(inp.accounts, turnover, first, YEAR_LAST), seed, first)
+    sparse = roll_forward_by_account(inp.accounts, turnover, seed, first, YEAR_LAST)
+    assert rows_of(dense) == rows_of(sparse)
