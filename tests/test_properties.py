@@ -181,3 +181,14 @@ def test_dense_and_change_point_roll_forward_agree(spark, small_dir):
     dense = roll_forward(account_day_grid(inp.accounts, turnover, first, YEAR_LAST), seed, first)
     sparse = roll_forward_by_account(inp.accounts, turnover, seed, first, YEAR_LAST)
     assert rows_of(dense) == rows_of(sparse)
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark, small_dir):
+    from ledgerkit.plans.common import YEAR_FIRST
+    from ledgerkit.streaming import jobs
+    inp = Inputs(spark, small_dir)
+    root = new_run_dir(spark, "stream_restart_test")
+    path = f"{small_dir}/ft_posting_f.parquet"
+    first = rows_of(jobs.turnover_stream(spark, path, inp.accounts, inp.rates, YEAR_FIRST, YEAR_LAST, root))
+    again = rows_of(jobs.turnover_stream(spark, path, inp.accounts, inp.rates, YEAR_FIRST, YEAR_LAST, root))
+    assert first == again == rows_of(analytics.account_turnover_year(spark, small_dir))
