@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.schemas import F101_COLUMNS, F101_SCHEMA
@@ -41,12 +41,30 @@ def export_lines(report: DataFrame) -> DataFrame:
     return head.unionByName(body)
 
 
+def join_quoted_lines(decoded: DataFrame) -> DataFrame:
+    """Rejoin lines that continue a quoted value holding a line break.
+
+    A line starts a new record when the quotes before it in its file are
+    balanced. Meant for report files, which hold one line per ledger
+    account and side, so one window per file stays small.
+    """
+    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
+    w = Window.partitionBy("file_name").orderBy("line_no")
+    before = F.coalesce(F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    marked = decoded.withColumn("_start", (before % 2 == 0).cast("int"))
+    marked = marked.withColumn("_rec", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))
+    return marked.groupBy("file_name", "_rec").agg(
+        F.min("line_no").alias("line_no"),
+        F.array_join(F.transform(parts, lambda p: p["text"]), "\n").alias("text"))
+
+
 def parse_report_file(lines: DataFrame, file_suffix: str) -> tuple[DataFrame, DataFrame]:
     """Rows of an exported Form 101 file held as extract lines: columns
     matched by name, text as written, empty fields NULL. Returns the typed
     rows (with the file's line number) and the fields that did not convert."""
     dec = decode_lines(lines.where(F.col("file_name").endswith(file_suffix)))
-    dec = dec.withColumn("fields", split_fields(F.col("text")))
+    dec = join_quoted_lines(dec).withColumn("fields", split_fields(F.col("text")))
     names = dec.where(F.col("line_no") == 1).select(
         "file_name", F.transform("fields", lambda f: F.lower(strip_ws(f))).alias("names"))
     data = dec.where(F.col("line_no") > 1).join(names, "file_name")

@@ -86,19 +86,23 @@ def test_rerun_replaces_only_its_dates(spark, small_dir):
 
 def test_export_then_import_is_lossless(spark, small_dir):
     report = analytics.form101_year(spark, small_dir)
-    # Odd text values (made up for the test): separators, quotes and an empty chapter.
-    odd = report.limit(3).withColumn("chapter", F.element_at(F.array(
-        F.lit('a;b'), F.lit('say "hi"'), F.lit(None).cast("string")), (F.rand(1) * 3).cast("int") + 1))
-    rows = report.unionByName(odd)
+    # Odd text values (made up for the test): separators, quotes, a line break and an empty chapter.
+    one = report.limit(1)
+    rows = report
+    for value in ("a;b", 'say "hi"', "two\nlines", None):
+        rows = rows.unionByName(one.withColumn("chapter", F.lit(value).cast("string")))
     text = export_lines(rows).orderBy(F.col("is_header").desc()).collect()
+    # The file as lines: a quoted value holding a line break spans two lines.
+    physical = [part for r in text for part in r.text.split("\n")]
     lines = spark.createDataFrame(
-        [("inbox/common/export/dm_f101_round_f.csv", dt.datetime(2026, 1, 1), i + 1, bytearray(r.text.encode()))
-         for i, r in enumerate(text)], "file_name string, received_ts timestamp_ntz, line_no int, line binary")
+        [("inbox/common/export/dm_f101_round_f.csv", dt.datetime(2026, 1, 1), i + 1, bytearray(t.encode()))
+         for i, t in enumerate(physical)], "file_name string, received_ts timestamp_ntz, line_no int, line binary")
     back, errors = parse_report_file(lines, "export/dm_f101_round_f.csv")
     assert errors.count() == 0
     assert compare_copy(rows, back.select(*F101_SCHEMA.fieldNames())).count() == 0
     assert text[0].text.split(";") == F101_SCHEMA.fieldNames()
     assert text[1].text.count(";") == 16
+    assert any("\n" in r.text for r in text)
 
 
 def test_form_101_totals(spark, small_dir):
