@@ -3,8 +3,8 @@
 An extract file arrives as rows (file_name, received_ts, line_no, line) with
 the raw bytes of each line. Files are ';'-separated with a header line, in
 UTF-8 (with or without a byte-order mark), cp1251 or Latin-1. Everything
-here is row-wise or grouped per file in Spark: no file is read whole by the
-driver or by one task.
+here works on lines, row-wise or with per-file aggregates in Spark; nothing
+passes through the driver.
 """
 
 from __future__ import annotations
