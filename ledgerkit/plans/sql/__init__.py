@@ -20,7 +20,8 @@ def available() -> list[str]:
 
 # Statements that others embed as subqueries, by placeholder.
 _PARTS = {"__TURNOVER__": "fill_account_turnover", "__BALANCES__": "fill_account_balance",
-          "__LEGS__": "posting_legs_with_currency", "__VALID_MONTH__": "accounts_valid_during_month"}
+          "__LEGS__": "posting_legs_with_currency", "__VALID_MONTH__": "accounts_valid_during_month",
+          "__SNAPSHOT__": "account_snapshot_on_date"}
 
 
 def expand(name: str) -> str:
