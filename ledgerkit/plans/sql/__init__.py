@@ -21,7 +21,7 @@ def available() -> list[str]:
 # Statements that others embed as subqueries, by placeholder.
 _PARTS = {"__TURNOVER__": "fill_account_turnover", "__BALANCES__": "fill_account_balance",
           "__LEGS__": "posting_legs_with_currency", "__VALID_MONTH__": "accounts_valid_during_month",
-          "__SNAPSHOT__": "account_snapshot_on_date"}
+          "__SNAPSHOT__": "account_snapshot_on_date", "__FORM101__": "form101_month_series"}
 
 
 def expand(name: str) -> str:
