@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,3 +34,8 @@ def words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Bind a value to a name inside an expression, so that it is computed once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
