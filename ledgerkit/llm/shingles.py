@@ -46,7 +46,12 @@ def _text_slices(texts: pa.StringArray) -> Iterator[tuple[int, int]]:
 
 
 def distinct_shingles(texts: pa.StringArray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (number of the first text, owner, hash), sorted by owner and hash.
+    """``counted_shingles`` without the counts."""
+    return ((begin, owner, hashes) for begin, owner, hashes, _ in counted_shingles(texts, width))
+
+
+def counted_shingles(texts: pa.StringArray, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield (number of the first text, owner, hash, count), sorted by owner and hash.
 
     owner is a text's place after the first. A text with fewer words than the
     width has its whole sequence of words as one shingle; one without words or a
@@ -81,4 +86,4 @@ def distinct_shingles(texts: pa.StringArray, width: int) -> Iterator[tuple[int,
         h, o = h[order], o[order]
         new = np.ones(len(h), dtype=bool)
         new[1:] = (h[1:] != h[:-1]) | (o[1:] != o[:-1])
-        yield begin, o[new], h[new]
+        yield begin, o[new], h[new], np.diff(np.append(np.flatnonzero(new), len(h)))
