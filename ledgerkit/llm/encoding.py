@@ -16,7 +16,9 @@ from functools import lru_cache
 import numpy as np
 
 # Words remembered by one Python worker; when full, it starts afresh.
-MEMORY = 400_000
+MEMORY = 1_000_000
+# New words encoded as one text.
+JOINED = 200
 # A space not followed by a visible character: cuts at single spaces are unsafe there.
 _UNSAFE = re.compile(r" (?:\s|$)")
 _CUT = re.compile(r"(?= \S)")
@@ -30,6 +32,9 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Tokens are written with one character for each byte.
+        self.n_bytes = np.array([len(self.tokenizer.id_to_token(i) or "")
+                                 for i in range(self.tokenizer.get_vocab_size())])
         self.seen: dict[str, bytes] = {}
 
     def texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -37,14 +42,25 @@ class Encoder:
         cuts = [self._cuts(text) for text in texts]
         if len(self.seen) > MEMORY:
             self.seen = {}
-        new = list({c for one in cuts for c in one if c not in self.seen})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for cut, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                self.seen[cut] = np.array(found.ids, dtype="<u4").tobytes()
+        self._learn({c for one in cuts for c in one if c not in self.seen})
         seen = self.seen
         return (b"".join([seen[c] for c in one]) for one in cuts)
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new cuts, many as one text, and part the ids by their bytes."""
+        follows = [c for c in new if c[0] == " " and c[1:2].strip()]
+        groups = [[c] for c in new.difference(follows)]
+        groups += [follows[at:at + JOINED] for at in range(0, len(follows), JOINED)]
+        found = self.tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, found, strict=True):
+            ids = np.array(encoding.ids, dtype="<u4")
+            ends = np.cumsum(self.n_bytes[ids])
+            stops = np.searchsorted(ends, np.cumsum([len(c.encode()) for c in group]), side="right") * ids.itemsize
+            packed, start = ids.tobytes(), 0
+            for cut, stop in zip(group, stops.tolist(), strict=True):
+                self.seen[cut] = packed[start:stop]
+                start = stop
+
     @staticmethod
     def _cuts(text: str | None) -> list[str]:
         if not text:

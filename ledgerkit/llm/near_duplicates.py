@@ -13,16 +13,19 @@ others for the bound to hold (a rare, small one) also meets its like in empty pa
 Documents that meet are verified on their whole sets. In a group of copies each is
 first compared with the group's best connected member, not with all others. Only
 pairs that still lie in different components are then compared one by one, so no
-link is lost that could join components.
+link is lost that could join components. A short sketch of the whole set goes with
+each document and rules out most pairs that merely share a common passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.common import documents, stored
@@ -32,6 +35,8 @@ from ledgerkit.llm.shingles import distinct_shingles, mix
 # Largest set that bands are laid out for; a text can't have more words.
 MAX_SIZE = 1 << 31
 
+SKETCH = ("s0", "s1", "s2", "s3")
+
 
 def size_bands(percent: int) -> np.ndarray:
     """First size of each band: a set and one similar to it lie at most one band apart."""
@@ -48,12 +53,14 @@ def _segments(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles and a 128-bit signature (low, high) of each row's set."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64())])
+    """doc_id, n_shingles, a 128-bit signature (low, high) and a 256-bit parity sketch of each row's set."""
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
+                        *[(c, pa.int64()) for c in SKETCH]])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, low, high = (np.zeros(batch.num_rows, t) for t in (np.int64, np.uint64, np.uint64))
+            sketch = np.zeros((len(SKETCH), batch.num_rows), np.uint64)
             for begin, owner, hashes in distinct_shingles(batch.column("text"), width):
                 first, count = _segments(owner)
                 if len(first):
@@ -61,10 +68,14 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                     n[at] = count
                     low[at] = np.bitwise_xor.reduceat(hashes, first)
                     high[at] = np.add.reduceat(mix(hashes + np.uint64(1)), first)
+                    bit, part = np.uint64(1) << (hashes & np.uint64(63)), (hashes >> np.uint64(6)) % np.uint64(len(SKETCH))
+                    for k in range(len(SKETCH)):
+                        sketch[k, at] = np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), first)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(low.view(np.int64)),
-                                              pa.array(high.view(np.int64))], schema=schema)
+                                              pa.array(high.view(np.int64)), *map(pa.array, sketch.view(np.int64))], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, low long, high long")
+    return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, low long, high long, "
+                                                  + ", ".join(f"{c} long" for c in SKETCH))
 
 
 def sketch_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -136,6 +147,14 @@ def verify(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
     return both.select("a", "b", "x", "y").mapInArrow(similar, "a long, b long").distinct()
 
 
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """False only where the sizes or sketches of two sets (struct columns) rule it out."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = reduce(add, [F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in SKETCH])
+    return F.coalesce((100 * F.least(n, m) >= percent * F.greatest(n, m))
+                      & ((100 + percent) * apart <= (100 - percent) * (n + m)), F.lit(True))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -155,18 +174,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     met = stored(sketch_parts(named, width, percent)
                  .withColumn("n", F.count("*").over(by_key)).where("n > 1")
                  .join(same.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "near_met")
-    degree = met.groupBy("doc_id").agg(F.sum("n").alias("degree"))
-    ranked = met.select("key", "doc_id").join(degree, "doc_id")
-    centre = F.max(F.struct("degree", F.col("doc_id").alias("id"))).over(by_key)["id"]
-    first_pairs = stored(ranked.withColumn("b", centre).where("doc_id != b")
-                         .select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct(), "near_pairs")
+    # Rows that share a doc_id have no sketch in common: theirs is null and rules out nothing.
+    alone = F.count("*") == 1
+    sketches = sets.groupBy("doc_id").agg(F.when(alone, F.first("n_shingles")).alias("n"),
+                                          *[F.when(alone, F.first(c)).alias(c) for c in SKETCH])
+    about = stored(met.groupBy("doc_id").agg(F.sum("n").alias("degree")).join(sketches, "doc_id")
+                   .select("doc_id", F.struct("degree", F.col("doc_id").alias("id"), "n", *SKETCH).alias("set")), "near_about")
+    centred = met.select("key", "doc_id").join(about, "doc_id").withColumn("centre", F.max("set").over(by_key))
+    first_pairs = stored(centred.where("doc_id != centre.id").where(may_be_similar("set", "centre", percent))
+                         .select(F.greatest("doc_id", "centre.id").alias("a"), F.least("doc_id", "centre.id").alias("b"))
+                         .distinct(), "near_pairs")
     links = stored(verify(named, first_pairs, width, percent), "near_links")
     joined = stored(connected_components(links), "near_components")
     placed = met.select("key", "doc_id").join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = stored(placed.withColumn("low", F.min("component").over(by_key)).withColumn("high", F.max("component").over(by_key))
-                   .where("low != high").select("key", "doc_id", "component"), "near_apart")
-    rest = (apart.alias("p").join(apart.alias("q"), (F.col("p.key") == F.col("q.key")) & (F.col("p.component") < F.col("q.component")))
+                   .where("low != high").select("key", "doc_id", "component").join(about, "doc_id"), "near_apart")
+    rest = (apart.alias("p").join(apart.alias("q"), (F.col("p.key") == F.col("q.key"))
+                                  & (F.col("p.component") < F.col("q.component")) & may_be_similar("p.set", "q.set", percent))
             .select(F.greatest("p.doc_id", "q.doc_id").alias("a"), F.least("p.doc_id", "q.doc_id").alias("b")).distinct()
             .join(first_pairs, ["a", "b"], "left_anti"))
     rest = stored(rest, "near_rest")
