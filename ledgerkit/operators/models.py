@@ -17,7 +17,7 @@ from ledgerkit.sources.tables import broadcast_if_small
 
 
 def weekday_forecast(daily: DataFrame, key: str, measures: list[str], train_last: dt.date,
-                     horizon_first: dt.date, horizon_last: dt.date, weeks: int = 12) -> DataFrame:
+                     horizon_first: dt.date, horizon_last: dt.date, weeks: int = 52) -> DataFrame:
     """Seasonal median forecast: for each key and day of the horizon, the
     median of each measure on the same weekday over the last ``weeks`` weeks
     of training data, quiet days counting as zero.

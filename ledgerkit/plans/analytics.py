@@ -332,7 +332,7 @@ def account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each ledger account's daily rouble debit and credit turnover
-    for January 2019: the median of the same weekday over the last twelve
+    for January 2019: the median of the same weekday over the 52
     weeks of 2018, quiet days counting as zero."""
     from ledgerkit.operators.models import weekday_forecast
     daily = daily_ledger_turnover(spark, data_dir).where(F.col("ledger_account").isNotNull())

@@ -52,3 +52,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/ledgerkit/{job}/{uuid.uuid4().hex}"
+
+
+def storage_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path for its calls."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where

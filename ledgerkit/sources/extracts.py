@@ -18,9 +18,10 @@ from ledgerkit.functions.dates import parse_mixed_date
 from ledgerkit.functions.text import NULL_TOKENS, clean_text, pad_code, strip_ws
 from ledgerkit.schemas import DETAIL_SCHEMAS, DETAIL_TABLES, TABLE_KEYS
 
-# One field of a ';'-separated line: a double-quoted text (quotes doubled
-# inside) or anything up to the next separator.
-FIELD_PATTERN = r'(?:^|;)("(?:[^"]|"")*"|[^;]*)'
+# One field of a line in which every field follows a ';': a double-quoted text
+# (quotes doubled inside) or anything up to the next separator. No match is empty,
+# so an empty field, the first one too, is found like any other.
+FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+"|[^;]*+)'
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 WHOLE_PATTERN = r"^[+-]?(\d+(\.0*)?|\.0+)$"
 
@@ -73,7 +74,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 def split_fields(text: Column) -> Column:
     """Fields of a ';'-separated line; quoted fields lose their quotes and
     doubled quotes become one."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), text), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
@@ -139,8 +140,8 @@ def restore_flags(parsed: DataFrame) -> DataFrame:
 
 def integer_text(v: Column) -> Column:
     """Whole-number text of a number written with a fraction of zeros ('8.0' -> '8')."""
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(v, r"\.0*$", ""), r"^\+", ""), r"^(-?)0+(?=\d)", "$1") \
-        .alias("int_text")
+    whole = F.regexp_replace(F.regexp_replace(F.regexp_replace(v, r"\.0*$", ""), r"^\+", ""), r"^(-?)0+(?=\d)", "$1")
+    return F.regexp_replace(whole, r"^-?$", "0").alias("int_text")
 
 
 def clean_value(raw: Column, name: Column, restored: Column) -> Column:

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import lit_date
+from ledgerkit.session import storage_path
 
 
 class Warehouse:
@@ -34,15 +36,29 @@ class Warehouse:
         digest = hashlib.sha1(self.path(layer, table).encode()).hexdigest()[:12]
         return f"lk_{layer}_{table}_{digest}"
 
+    def versions(self, layer: str, table: str) -> list[int]:
+        """Complete versions of a table that is replaced as a whole, oldest first."""
+        fs, path = storage_path(self.spark, self.path(layer, table))
+        if not fs.exists(path):
+            return []
+        names = [f.getPath().getName() for f in fs.listStatus(path)]
+        complete = [n for n in names if re.fullmatch(r"v\d{8}", n)
+                    and fs.exists(storage_path(self.spark, f"{path.toString()}/{n}/_SUCCESS")[1])]
+        return sorted(int(n[1:]) for n in complete)
+
+    def location(self, layer: str, table: str) -> str:
+        """Where the rows to read lie: the latest complete version, if the table has versions."""
+        found = self.versions(layer, table)
+        return self.path(layer, table) + (f"/v{found[-1]:08d}" if found else "")
+
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
+        """Whether the table has been stored; any other trouble in reading it is raised there."""
+        fs, path = storage_path(self.spark, self.path(layer, table))
+        return bool(self.versions(layer, table)) or fs.exists(path) and any(
+            "=" in f.getPath().getName() for f in fs.listStatus(path))
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.read.parquet(self.location(layer, table))
 
     def partitioned_table(self, layer: str, table: str, schema_of: DataFrame, date_col: str) -> str:
         """Register (once) a catalog table over a date-partitioned location."""
@@ -68,49 +84,54 @@ def count_while_writing(df: DataFrame, name: str = "rows", date_col: str | None
 
 
 def replace_dates(wh: Warehouse, layer: str, table: str, df: DataFrame, date_col: str,
-                  first: dt.date, last: dt.date) -> int:
+                  first: dt.date, last: dt.date, only: Sequence[dt.date] | None = None) -> int:
     """Store ``df`` as the rows of the dates [first, last] of a date-partitioned
     table: those dates are replaced, other dates stay untouched, and a date of
-    the range without new rows ends empty. Returns the rows written.
+    the range without new rows ends empty. ``only`` narrows the range to the listed
+    dates. Returns the rows written.
 
     Dynamic partition overwrite replaces the dates present in ``df``; a
     static partition overwrite with no rows empties each date that came out
     empty. Rerunning with the same inputs gives the same table.
     """
-    rows = df.where((F.col(date_col) >= lit_date(first)) & (F.col(date_col) <= lit_date(last)))
+    inside = (F.col(date_col) >= lit_date(first)) & (F.col(date_col) <= lit_date(last))
+    if only is not None:
+        inside &= F.col(date_col).isin(list(only))
+    rows = df.where(inside)
     # Rebalance on the date: each date is written by few tasks (few files per
     # partition), while adaptive execution still splits a date too large for one.
     ordered = rows.select(*[c for c in df.columns if c != date_col], date_col).hint("rebalance", date_col)
-    name = wh.partitioned_table(layer, table, ordered, date_col)
     observed, obs = count_while_writing(ordered, date_col=date_col)
-    observed.write.insertInto(name, overwrite=True)
+    # Set on the write itself: a session's own default would replace all dates.
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(date_col).parquet(wh.path(layer, table)))
     written = int(obs.get["rows"])
     new_dates = set(obs.get["dates"] or [])
     # Dates of the range still stored but not rewritten (at most one per day
     # of the range); none can exist when every day of the range got rows.
     present = set()
-    if len(new_dates) < (last - first).days + 1:
-        present = {r[0] for r in wh.read(layer, table).where(
-            (F.col(date_col) >= lit_date(first)) & (F.col(date_col) <= lit_date(last))
-        ).select(date_col).distinct().collect()}
+    wanted = len(set(only)) if only is not None else (last - first).days + 1
+    if len(new_dates) < wanted and wh.exists(layer, table):
+        present = {r[0] for r in wh.read(layer, table).where(inside).select(date_col).distinct().collect()}
     for day in sorted(present - new_dates):
+        name = wh.partitioned_table(layer, table, ordered, date_col)
         wh.spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{date_col}` = DATE'{day.isoformat()}') "
                      f"SELECT {', '.join('NULL' for _ in ordered.columns[:-1])} WHERE false")
-    wh.spark.sql(f"REFRESH TABLE {name}")
+    wh.spark.catalog.refreshByPath(wh.path(layer, table))
     return written
 
 
 def overwrite_table(wh: Warehouse, layer: str, table: str, df: DataFrame) -> int:
-    """Replace a whole table. The new rows are written in full by Spark's
-    job commit before the old files go, and a failed job keeps the old table."""
-    observed, obs = count_while_writing(df)
-    observed.write.mode("overwrite").parquet(wh.path(layer, table))
-    return int(obs.get["rows"])
-
-
-def append_rows(wh: Warehouse, layer: str, table: str, df: DataFrame) -> int:
+    """Replace a whole table. The new rows go to a version folder of their own, which
+    counts once Spark has marked it complete; until then, and if the write fails,
+    readers keep the version before. Older versions stay for running readers and
+    can be deleted by whoever looks after the storage."""
+    fs, folder = storage_path(wh.spark, wh.path(layer, table))
+    taken = [int(f.getPath().getName()[1:]) for f in fs.listStatus(folder)
+             if re.fullmatch(r"v\d{8}", f.getPath().getName())] if fs.exists(folder) else []
     observed, obs = count_while_writing(df)
-    observed.write.mode("append").parquet(wh.path(layer, table))
+    (observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+     .parquet(f"{wh.path(layer, table)}/v{max(taken, default=0) + 1:08d}"))
     return int(obs.get["rows"])
 
 

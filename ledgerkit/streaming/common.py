@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerkit.session import storage_path
+
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     """Parquet files read as a stream of newly arriving files. ``path`` is a
-    folder, or a file name (a glob allowed) within the folder to watch."""
+    folder (whatever its name), or a file name (a glob allowed) within the folder to watch."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     folder, _, name = path.rstrip("/").rpartition("/")
-    if name.endswith(".parquet") or "*" in name:
+    fs, where = storage_path(spark, path)
+    if "*" in name or fs.exists(where) and fs.getFileStatus(where).isFile():
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
