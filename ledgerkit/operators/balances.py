@@ -23,7 +23,7 @@ from ledgerkit.functions.dates import day_sequence, lit_date
 from ledgerkit.functions.money import to_rub
 from ledgerkit.operators.postings import attach_rate
 from ledgerkit.operators.temporal import versions_by_day, winner_segments
-from ledgerkit.sources.tables import broadcast_if_small
+from ledgerkit.sources.tables import measured
 from ledgerkit.schemas import ACTIVE, AMOUNT, PASSIVE, RUB
 
 
@@ -124,7 +124,7 @@ def roll_forward_by_account(accounts: DataFrame, turnover: DataFrame, opening: D
     segs = segs.withColumn("island", F.last("run_start", ignorenulls=True)
                            .over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
     segs = segs.withColumn("island_end", F.max("e").over(Window.partitionBy("account_rk", "island")))
-    segs = materialize_small(segs)
+    segs = measured(segs, "islands")
     islands = segs.select("account_rk", "island", "island_end").distinct()
 
     zero_a, zero_r = F.lit(0).cast(AMOUNT), F.lit(0).cast(RUB)
@@ -137,7 +137,7 @@ def roll_forward_by_account(accounts: DataFrame, turnover: DataFrame, opening: D
         .select("account_rk", "island", F.col("island").alias("on_date"), "signed", "signed_r")
     t = turnover.where((F.col("on_date") >= lo) & (F.col("on_date") <= hi))
     seg_side = segs.select(F.col("account_rk").alias("_acc"), "char_type", "island", "s", "e")
-    t = t.join(broadcast_if_small(seg_side), (F.col("account_rk") == F.col("_acc"))
+    t = t.join(seg_side, (F.col("account_rk") == F.col("_acc"))
                & (F.col("on_date") >= F.col("s")) & (F.col("on_date") <= F.col("e")))
     passive = F.col("char_type") == PASSIVE
     moves = t.select("account_rk", "island", "on_date",
@@ -159,18 +159,13 @@ def roll_forward_by_account(accounts: DataFrame, turnover: DataFrame, opening: D
     return points.select(F.explode(days).alias("on_date"), "account_rk", "balance_out", "balance_out_rub")
 
 
-def materialize_small(df: DataFrame) -> DataFrame:
-    """Checkpoint a small intermediate used several times in one plan."""
-    return df.checkpoint(eager=True)
-
-
 def account_balances(accounts: DataFrame, turnover: DataFrame, balances: DataFrame, rates: DataFrame,
                      seed_day: dt.date, last: dt.date) -> DataFrame:
     """The balance mart from the seed day through ``last``: seed rows plus
     every valid account-day after it."""
     # The seed rows are both output rows and the opening of the roll-forward:
-    # checkpoint them so they are computed once.
-    seed = materialize_small(seed_balances(balances, rates, seed_day))
+    # store them so they are computed once.
+    seed = measured(seed_balances(balances, rates, seed_day), "seed_balances")
     first = seed_day + dt.timedelta(days=1)
     return seed.unionByName(roll_forward_by_account(accounts, turnover, seed, first, last))
 

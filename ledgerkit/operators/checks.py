@@ -17,22 +17,22 @@ from ledgerkit.operators.postings import attach_account_version, posting_legs
 from ledgerkit.operators.report import ledger_of
 from ledgerkit.operators.temporal import latest_by, overlaps, pairwise_overlaps
 from ledgerkit.schemas import ACTIVE, PASSIVE
+from ledgerkit.sources.tables import measured
 
 POSTING_COLUMNS = ("oper_date", "credit_account_rk", "credit_amount", "debet_account_rk", "debet_amount")
 
 
 def orphan_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Posting legs whose account is NULL, unknown, or has no version valid on the day."""
-    legs = posting_legs(postings, keep_null_accounts=True)
-    known = accounts.select("account_rk").where(F.col("account_rk").isNotNull()).distinct() \
-        .withColumn("_known", F.lit(True))
-    legs = legs.join(known, on="account_rk", how="left")
-    legs = attach_account_version(legs, accounts, "oper_date", ["data_actual_date"], prefix="_v_")
-    reason = F.when(F.col("account_rk").isNull(), "null_account") \
-        .when(F.col("_known").isNull(), "unknown_account") \
-        .when(F.col("_v_data_actual_date").isNull(), "not_valid_on_day")
-    return legs.select("oper_date", "account_rk", "side", "amount", reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    columns = ["oper_date", "account_rk", "side", "amount"]
+    nameless = posting_legs(postings, keep_null_accounts=True).where(F.col("account_rk").isNull())
+    legs = attach_account_version(posting_legs(postings), accounts, "oper_date", ["data_actual_date"], prefix="_v_")
+    # Only the few legs without a version are looked up again.
+    loose = measured(legs.where(F.col("_v_data_actual_date").isNull()).select(*columns), "loose_legs")
+    known = accounts.select("account_rk").distinct().withColumn("_known", F.lit(True))
+    reason = F.when(F.col("_known").isNull(), "unknown_account").otherwise("not_valid_on_day")
+    return nameless.select(*columns, F.lit("null_account").alias("reason")).unionByName(
+        loose.join(known, "account_rk", "left").select(*columns, reason.alias("reason")))
 
 
 def posting_quality(postings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import lit_date
 from ledgerkit.schemas import RUB
-from ledgerkit.sources.tables import broadcast_if_small
+from ledgerkit.sources.tables import measured
 
 
 def weekday_forecast(daily: DataFrame, key: str, measures: list[str], train_last: dt.date,
@@ -48,10 +48,11 @@ def amount_anomaly_scores(postings: DataFrame) -> DataFrame:
 
     Per account and side, the median and interquartile range of
     log10(1 + |amount|) are estimated with percentile sketches. A leg's
-    robust z-score is |x - median| / max(IQR / 1.349, 0.1); a posting's
-    score is the larger of its two legs' scores, plus 1 for a non-positive
-    amount, plus 1 for a self-posting. Legs with a NULL account or amount
-    score 0.
+    robust z-score is |x - median| / max(IQR / 1.349, 0.1). The day's score
+    measures the debit amount in the same way against all postings of its day. A
+    posting's score is the larger of its two legs' scores, plus a tenth of the
+    day's, plus 1 for a non-positive amount, plus 1 for a self-posting. A NULL
+    account, amount or day scores 0.
     """
     def log_size(c):
         return F.log10(F.abs(F.col(c).cast("double")) + F.lit(1.0))
@@ -63,21 +64,22 @@ def amount_anomaly_scores(postings: DataFrame) -> DataFrame:
                  log_size("credit_amount").alias("x")))))
     stats = legs.where(F.col("account_rk").isNotNull() & F.col("x").isNotNull()) \
         .groupBy("account_rk", "side").agg(F.percentile_approx("x", [0.25, 0.5, 0.75], 1000).alias("q"))
-    stats = stats.select("account_rk", "side", F.col("q")[1].alias("med"),
-                         F.greatest((F.col("q")[2] - F.col("q")[0]) / F.lit(1.349), F.lit(0.1)).alias("scale"))
+    scale = F.greatest((F.col("q")[2] - F.col("q")[0]) / F.lit(1.349), F.lit(0.1))
+    stats = measured(stats.select("account_rk", "side", F.col("q")[1].alias("med"), scale.alias("scale")), "usual_amounts")
+    by_day = postings.where(F.col("oper_date").isNotNull() & F.col("debet_amount").isNotNull()).groupBy("oper_date") \
+        .agg(F.percentile_approx(log_size("debet_amount"), [0.25, 0.5, 0.75], 1000).alias("q"))
+    by_day = measured(by_day.select("oper_date", F.col("q")[1].alias("day_med"), scale.alias("day_scale")), "usual_days")
     deb = stats.where(F.col("side") == "debit").select(F.col("account_rk").alias("debet_account_rk"),
                                                       F.col("med").alias("d_med"), F.col("scale").alias("d_scale"))
     cre = stats.where(F.col("side") == "credit").select(F.col("account_rk").alias("credit_account_rk"),
                                                        F.col("med").alias("c_med"), F.col("scale").alias("c_scale"))
-    # Per-account statistics are broadcast only when a row count proves them
-    # small; otherwise the joins shuffle on the account and adaptive
-    # execution splits the hot correspondent account.
-    rows = postings.join(broadcast_if_small(deb), "debet_account_rk", "left") \
-        .join(broadcast_if_small(cre), "credit_account_rk", "left")
+    rows = postings.join(deb, "debet_account_rk", "left").join(cre, "credit_account_rk", "left") \
+        .join(by_day, "oper_date", "left")
     zd = F.coalesce(F.abs(log_size("debet_amount") - F.col("d_med")) / F.col("d_scale"), F.lit(0.0))
     zc = F.coalesce(F.abs(log_size("credit_amount") - F.col("c_med")) / F.col("c_scale"), F.lit(0.0))
+    zday = F.coalesce(F.abs(log_size("debet_amount") - F.col("day_med")) / F.col("day_scale"), F.lit(0.0))
     non_pos = F.coalesce((F.col("debet_amount") <= 0) | (F.col("credit_amount") <= 0), F.lit(False))
     self_post = F.coalesce(F.col("debet_account_rk") == F.col("credit_account_rk"), F.lit(False))
-    score = F.greatest(zd, zc) + non_pos.cast("double") + self_post.cast("double")
+    score = F.greatest(zd, zc) + zday / 10 + non_pos.cast("double") + self_post.cast("double")
     return rows.select("oper_date", "credit_account_rk", "credit_amount", "debet_account_rk", "debet_amount",
-                       zd.alias("debit_score"), zc.alias("credit_score"), score.alias("score"))
+                       zd.alias("debit_score"), zc.alias("credit_score"), zday.alias("day_score"), score.alias("score"))

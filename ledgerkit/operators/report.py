@@ -21,7 +21,7 @@ from ledgerkit.functions.money import sum_rub
 from ledgerkit.functions.text import strip_ws
 from ledgerkit.operators.temporal import LEDGER_INTERVAL, versions_by_month
 from ledgerkit.schemas import F101_COLUMNS, ROUBLE_CODES, RUB
-from ledgerkit.sources.tables import broadcast_if_small
+from ledgerkit.sources.tables import measured
 
 
 def ledger_of(account_number: Column | str, length: int = 5) -> Column:
@@ -112,7 +112,7 @@ def form_101(accounts: DataFrame, ledger: DataFrame, balance_mart: DataFrame,
     sums = rows.groupBy("month_start", "ledger_account", "characteristic").agg(
         *_split("balance_in", "b_in"), *_split("turn_deb", "t_deb"),
         *_split("turn_cre", "t_cre"), *_split("balance_out", "b_out"))
-    chapters = broadcast_if_small(monthly_chapters(ledger, months).drop("ledger_account_name"))
+    chapters = measured(monthly_chapters(ledger, months).drop("ledger_account_name"), "chapters")
     out = sums.join(chapters, on=["month_start", "ledger_account"], how="left")
     return out.select(F.col("month_start").alias("from_date"),
                       F.last_day("month_start").alias("to_date"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import day_sequence, lit_date, month_sequence
+from ledgerkit.sources.tables import measured
 
 ACCOUNT_INTERVAL = ("data_actual_date", "data_actual_end_date")
 RATE_INTERVAL = ("data_actual_date", "data_actual_end_date")
@@ -57,22 +58,26 @@ def winner_segments(dim: DataFrame, key: str, start: str, end: str, columns: Seq
     starts and its ends + 1; between two such boundaries the winner (the
     valid row with the latest start) is constant. Segments are found on
     intervals, never on days, so their number grows with the rows of
-    ``dim``, not with the length of the intervals. Columns: key, seg_from,
-    seg_to (NULL = open), ``columns``. Days no row covers have no segment.
+    ``dim``, not with the length of the intervals. Where a row starts, it wins;
+    only after an end are the key's rows searched for the winner. Columns: key,
+    seg_from, seg_to (NULL = open), ``columns``. Days no row covers have no segment.
     """
     cols = list(dict.fromkeys(columns))
     rows = dim.select(key, start, end, *[c for c in cols if c not in (key, start, end)]).dropDuplicates() \
         .where(F.col(key).isNotNull() & F.col(start).isNotNull()
                & (F.col(end).isNull() | (F.col(end) >= F.col(start))))
-    bounds = rows.select(key, F.col(start).alias("b")) \
-        .unionByName(rows.where(F.col(end).isNotNull()).select(key, F.date_add(end, 1).alias("b"))).distinct()
+    packed = F.struct(*[F.col(c).alias(c) for c in cols])
+    bounds = rows.select(key, F.col(start).alias("b"), packed.alias("_w")).unionByName(
+        rows.where(F.col(end).isNotNull()).select(key, F.date_add(end, 1).alias("b")), allowMissingColumns=True)
     nxt = F.lead("b").over(Window.partitionBy(key).orderBy("b"))
-    segs = bounds.select(key, F.col("b").alias("seg_from"), F.date_sub(nxt, 1).alias("seg_to"))
-    cand = segs.join(rows.withColumnRenamed(key, "_rk"),
-                     (F.col(key) == F.col("_rk")) & (F.col(start) <= F.col("seg_from"))
-                     & (F.col(end).isNull() | (F.col(end) >= F.col("seg_from"))))
-    packed = F.max_by(F.struct(*[F.col(c).alias(c) for c in cols]), F.col(start)).alias("_w")
-    won = cand.groupBy(key, "seg_from", "seg_to").agg(packed)
+    segs = bounds.groupBy(key, "b").agg(F.max("_w").alias("_w")) \
+        .select(key, F.col("b").alias("seg_from"), F.date_sub(nxt, 1).alias("seg_to"), "_w")
+    ended = segs.where(F.col("_w").isNull()).drop("_w").join(
+        rows.withColumnRenamed(key, "_rk"),
+        (F.col(key) == F.col("_rk")) & (F.col(start) < F.col("seg_from"))
+        & (F.col(end).isNull() | (F.col(end) >= F.col("seg_from"))))
+    resumed = ended.groupBy(key, "seg_from", "seg_to").agg(F.max_by(packed, F.col(start)).alias("_w"))
+    won = segs.where(F.col("_w").isNotNull()).unionByName(resumed)
     return won.select(key, "seg_from", "seg_to", *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
@@ -83,20 +88,17 @@ def attach_valid(facts: DataFrame, dim: DataFrame, key: str, date_col: str,
 
     Facts are range-joined to the key's disjoint winner segments, so each
     fact matches at most one segment and never multiplies; no aggregation
-    over the facts is needed. The segments are broadcast when a row count
-    proves them small (exchange rates, a ledger directory); otherwise the
-    join is shuffled on the key and adaptive execution splits a hot key.
+    over the facts is needed. The segments are stored first, so that Spark
+    picks the join from their size and can split a hot key of a shuffled one.
     Facts with a NULL key or date, or no valid row, get NULLs.
     """
-    from ledgerkit.sources.tables import broadcast_if_small
-
     dim_key = dim_key or key
     d = dim.withColumnRenamed(dim_key, "_k") if dim_key != "_k" else dim
     segs = winner_segments(d, "_k", start, end, columns)
     names = [f"_c{i}" for i in range(len(columns))]
     segs = segs.select("_k", F.col("seg_from").alias("_sf"), F.col("seg_to").alias("_st"),
                        *[F.col(c).alias(n) for c, n in zip(columns, names)])
-    segs = broadcast_if_small(segs)
+    segs = measured(segs, "segments")
     cond = (F.col(key) == F.col("_k")) & (F.col(date_col) >= F.col("_sf")) \
         & (F.col("_st").isNull() | (F.col(date_col) <= F.col("_st")))
     out = facts.join(segs, on=cond, how="left")
@@ -216,6 +218,12 @@ def coverage_gaps(dim: DataFrame, key: str, start: str, end: str,
         keys = rows.select(key).distinct()
         iv = iv.unionByName(keys.select(key, F.date_sub(lo, 1).alias("s"), F.date_sub(lo, 1).alias("e"))) \
             .unionByName(keys.select(key, F.date_add(hi, 1).alias("s"), F.date_add(hi, 1).alias("e")))
+    else:
+        # Starts of rows that are never valid still bound the days looked at.
+        span = rows.where(F.col(start).isNotNull()).groupBy(key).agg(F.min(start).alias("lo"), F.max(start).alias("hi"))
+        iv = iv.unionByName(span.select(key, F.inline(F.array(
+            F.struct(F.col("lo").alias("s"), F.col("lo").alias("e")),
+            F.struct(F.col("hi").alias("s"), F.date_sub("hi", 1).alias("e"))))))
     w = Window.partitionBy(key).orderBy("s", "e")
     prev_max = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
     with_prev = iv.withColumn("prev_e", prev_max)

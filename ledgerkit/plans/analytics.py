@@ -341,6 +341,6 @@ def daily_turnover_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every posting for how unusual its amounts are for its accounts."""
+    """Score every posting for how unusual its amounts are for its accounts and day."""
     from ledgerkit.operators.models import amount_anomaly_scores
     return amount_anomaly_scores(Inputs(spark, data_dir).postings)

@@ -3,7 +3,7 @@ WITH acc AS (SELECT DISTINCT account_rk, data_actual_date AS s, data_actual_end_
 bounds AS (SELECT account_rk, MIN(s) AS first_s, MAX(s) AS last_s FROM acc GROUP BY account_rk),
 days AS (
   SELECT b.account_rk, CAST(d AS DATE) AS day
-  FROM bounds b, LATERAL (SELECT unnest(range(b.first_s, b.last_s, INTERVAL 1 DAY)) AS d)),
+  FROM bounds b, LATERAL (SELECT unnest(range(b.first_s + INTERVAL 1 DAY, b.last_s, INTERVAL 1 DAY)) AS d)),
 uncovered AS (
   SELECT d.account_rk, d.day FROM days d
   WHERE NOT EXISTS (SELECT 1 FROM acc a WHERE a.account_rk = d.account_rk AND a.s <= d.day

@@ -1,12 +1,10 @@
-"""Reading the detail tables and guarding broadcasts."""
+"""Reading the detail tables and storing intermediate ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 200_000
+from ledgerkit.session import new_run_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,10 +12,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most
-    ``max_rows`` rows; a larger side is left to a shuffled join. The check
-    reads at most max_rows + 1 rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def measured(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared storage and read it back.
+
+    It is computed once, and Spark picks the join from its measured size: a
+    broadcast below ``spark.sql.autoBroadcastJoinThreshold``, else a shuffled join
+    on plain exchanges, in which adaptive execution can split a hot key."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
