@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import parse_mixed_date
@@ -19,7 +19,7 @@ from ledgerkit.plans.common import Inputs, materialize
 from ledgerkit.schemas import DETAIL_SCHEMAS, DETAIL_TABLES, TABLE_KEYS
 from ledgerkit.session import new_run_dir
 from ledgerkit.sources import extracts as ex
-from ledgerkit.sources.audit import LOAD_MESSAGE_LIMIT, LOG_SCHEMA, RunLog
+from ledgerkit.sources.audit import LOAD_MESSAGE_LIMIT, LOG_SCHEMA, RunLog, now
 from ledgerkit.sources.store import Warehouse, overwrite_table
 
 
@@ -58,9 +58,8 @@ def clean_extract_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def pad_code_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code columns of the detail extracts: raw value and zero-padded code."""
     lines = Inputs(spark, data_dir).extract_lines
-    cleaned = ex.clean_lines(lines)
-    parsed = ex.parse_files(lines).where(F.col("table").isNotNull() & F.col("fields_ok"))
-    both = cleaned.join(parsed.select("file_name", "line_no", "fields"), ["file_name", "line_no"])
+    parsed = materialize(ex.detail_lines(lines))
+    both = ex.clean_lines(lines, parsed).join(parsed.where(F.col("fields_ok")).select("file_name", "line_no", "fields"), ["file_name", "line_no"])
     z = F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("f"), F.col("cleaned").alias("c"))
     cells = both.select("file_name", "line_no", F.inline(z))
     return cells.where(ex.is_code_name(F.col("n"))).select(
@@ -94,39 +93,60 @@ def table_after_loads(lines: DataFrame, table: str, target: DataFrame | None = N
     if table in TABLE_KEYS:
         return ex.apply_upserts(rows, table, target)
     cols = [n for n, _ in DETAIL_SCHEMAS[table]]
-    return ex.last_full_refresh(rows).select(*cols)
-
-
-def _log_files(log: RunLog, status: DataFrame, started: dt.datetime) -> None:
-    """Append each file's start and end events to the run log in one write."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    msg = F.when(F.col("status") == "Success",
-                 F.concat(F.lit("Успешно загружено "), F.col("row_count").cast("string"), F.lit(" строк")))\
-        .otherwise(F.substring(F.concat(F.lit("Ошибка: файл "), F.col("file_name"),
-                                        F.lit(" не прошел проверку")), 1, LOAD_MESSAGE_LIMIT))
-    base = status.select(F.sha1(F.concat_ws("|", F.lit(started.isoformat()), "file_name")).alias("id"),
-                         F.concat(F.lit("load_"), F.col("target_table")).alias("dag_id"),
-                         F.lit(started).alias("start_ts"), "status", "row_count", msg.alias("message"), "file_name")
-    start = base.select("id", "dag_id", "start_ts", F.lit(None).cast("timestamp").alias("end_ts"),
-                        F.lit("Running").alias("status"),
-                        F.concat(F.lit("Начата загрузка файла "), F.col("file_name")).alias("message"),
-                        F.lit(None).cast("long").alias("row_count"), F.lit(0).alias("seq"))
-    end = base.select("id", "dag_id", "start_ts", F.lit(now).alias("end_ts"), "status", "message", "row_count",
-                      F.lit(1).alias("seq"))
-    events = start.unionByName(end).select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
-    events.coalesce(1).write.mode("append").parquet(log.path)
+    return ex.last_full_refresh(rows, status, table).select(*cols)
+
+
+def _log_files(log: RunLog, files: DataFrame, started: dt.datetime, message: Column, seq: int) -> None:
+    """Append one event per file (file_name, target_table, status, row_count) to the run log."""
+    end = F.lit(now()) if seq else F.lit(None)
+    events = files.select(
+        F.sha1(F.concat_ws("|", F.lit(started.isoformat()), "file_name")).alias("id"),
+        F.concat(F.lit("load_"), F.col("target_table")).alias("dag_id"), F.lit(started).alias("start_ts"),
+        end.alias("end_ts"), "status", F.substring(message, 1, LOAD_MESSAGE_LIMIT).alias("message"), "row_count",
+        F.lit(seq).alias("seq"))
+    events.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields]) \
+        .coalesce(1).write.mode("append").parquet(log.path)
 
 
 def load_extracts(spark: SparkSession, lines: DataFrame, wh: Warehouse, tables=DETAIL_TABLES) -> DataFrame:
-    """Load every received extract into its detail table; one status row per file."""
+    """Load every received extract into its detail table; one status row per file.
+
+    Each file is logged as running before any work on it, and with its outcome once
+    its table is stored. A table that can't be stored doesn't stop the others: its
+    files are logged with the cause, and the error is raised after the last table."""
     log = RunLog(spark, wh.path("logs", "etl_log"))
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    # Parse and clean every file once; the six table loads reuse the result.
-    cleaned = materialize(ex.clean_lines(lines))
-    status = materialize(ex.file_status(lines, cleaned))
+    started = now()
+    name = F.col("file_name")
+    files = ex.received_files(lines).where(F.col("table").isin(*tables)).select(
+        "file_name", F.col("table").alias("target_table"), F.lit("Running").alias("status"), F.lit(None).alias("row_count"))
+    _log_files(log, files, started, F.concat(F.lit("Файл принят: "), name), 0)
+
+    def log_failure(of: DataFrame, error: Exception) -> None:
+        _log_files(log, of.withColumn("status", F.lit("Error")).withColumn("row_count", F.lit(None)), started,
+                   F.concat(name, F.lit(f": {error}")), 1)
+
+    try:
+        # Parse and clean every file once; all table loads reuse the result.
+        parsed = materialize(ex.detail_lines(lines).drop("line"))
+        cleaned = materialize(ex.clean_lines(lines, parsed))
+        status = materialize(ex.file_status(lines, cleaned, parsed))
+    except Exception as error:
+        log_failure(files, error)
+        raise
+    outcome = F.when(F.col("status") == "Success", F.concat(name, F.lit(": строк "), F.col("row_count").cast("string"))) \
+        .otherwise(F.concat(name, F.lit(": "), F.col("cause")))
+    failures = []
     for table in tables:
-        overwrite_table(wh, "ds", table, table_after_loads(lines, table, cleaned=cleaned, status=status))
-    _log_files(log, status.where(F.col("target_table").isin(*tables)), started)
+        of_table = status.where(F.col("target_table") == table)
+        try:
+            overwrite_table(wh, "ds", table, table_after_loads(lines, table, cleaned=cleaned, status=status))
+        except Exception as error:
+            log_failure(of_table, error)
+            failures.append(error)
+        else:
+            _log_files(log, of_table, started, outcome, 1)
+    if failures:
+        raise failures[0]
     return status.where(F.col("target_table").isin(*tables)) \
         .select("file_name", "target_table", "status", "row_count")
 
@@ -181,18 +201,19 @@ def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     removed, distinct rows, unparseable dates and NULL keys, with its status."""
     lines = Inputs(spark, data_dir).extract_lines
     enc = ex.file_encodings(lines)
-    parsed = ex.parse_files(lines).where(F.col("table").isNotNull())
+    parsed = materialize(ex.detail_lines(lines))
+    cleaned = materialize(ex.clean_lines(lines, parsed))
     per_line = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count(F.when(~F.col("fields_ok"), 1)).alias("malformed_lines"))
-    bad = ex.bad_lines(lines).groupBy("file_name").agg(
+    bad = ex.bad_lines(lines, parsed, cleaned).groupBy("file_name").agg(
         F.count(F.when(F.col("reason") == "bad_date", 1)).alias("bad_date_lines"),
         F.count(F.when(F.col("reason") == "null_key", 1)).alias("null_key_lines"))
-    rows = ex.distinct_rows(ex.clean_lines(lines)).groupBy("file_name").agg(
+    rows = ex.distinct_rows(cleaned).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("distinct_rows"), F.sum(F.col("copies") - 1).alias("repeated_lines"))
-    conflicts = ex.key_conflicts(ex.clean_lines(lines)).groupBy("file_name").agg(
+    conflicts = ex.key_conflicts(cleaned).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("conflicting_keys"))
-    status = ex.file_status(lines)
+    status = ex.file_status(lines, cleaned, parsed)
     out = status.join(enc, "file_name", "left").join(per_line, "file_name", "left") \
         .join(rows, "file_name", "left").join(bad, "file_name", "left").join(conflicts, "file_name", "left")
     zero = F.lit(0).cast("long")

@@ -27,6 +27,11 @@ LOAD_MESSAGE_LIMIT = 500
 MART_MESSAGE_LIMIT = 200
 
 
+def now() -> dt.datetime:
+    """The time with its zone: one without would be read in the machine's own zone."""
+    return dt.datetime.now(dt.timezone.utc)
+
+
 class StepResult:
     """Filled in by the step: rows written and an optional closing message."""
 
@@ -50,16 +55,16 @@ class RunLog:
         On failure the error text is cut to ``limit`` characters and the
         exception is raised again."""
         run_id = uuid.uuid4().hex
-        start = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        start = now()
         self._append((run_id, dag_id, start, None, "Running", message, None, 0))
         result = StepResult()
         try:
             yield result
         except Exception as exc:
-            end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            end = now()
             self._append((run_id, dag_id, start, end, "Error", (error_prefix + str(exc))[:limit], None, 1))
             raise
-        end = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        end = now()
         self._append((run_id, dag_id, start, end, "Success", result.message or message,
                       result.row_count, 1))
 

@@ -111,7 +111,7 @@ def parse_files(lines: DataFrame) -> DataFrame:
 
 def header_columns(lines: DataFrame) -> DataFrame:
     """Per file and 1-based position: the normalised column name."""
-    dec = decode_lines(lines.where(F.col("line_no") == 1))
+    dec = decode_lines(lines).where(F.col("line_no") == 1)
     return dec.select("file_name", F.posexplode(split_fields(F.col("text"))).alias("pos", "raw")) \
         .select("file_name", (F.col("pos") + 1).cast("int").alias("position"),
                 F.lower(strip_ws("raw")).alias("column_name"))
@@ -155,10 +155,16 @@ def clean_value(raw: Column, name: Column, restored: Column) -> Column:
     return F.when(is_date_name(name), date_v).otherwise(num_v)
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
+def detail_lines(lines: DataFrame) -> DataFrame:
+    """``parse_files`` for the files that feed a detail table."""
+    return parse_files(lines).where(F.col("table").isNotNull())
+
+
+def clean_lines(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Detail-table data lines whose field count matches the header, with
-    ``cleaned``: the cleaned value of every field, in header order."""
-    parsed = parse_files(lines).where(F.col("table").isNotNull())
+    ``cleaned``: the cleaned value of every field, in header order. ``parsed``
+    may pass ``detail_lines(lines)`` already computed."""
+    parsed = parsed if parsed is not None else detail_lines(lines)
     flags = restore_flags(parsed).groupBy("file_name").agg(
         F.map_from_entries(F.collect_list(F.struct("pos", "restored"))).alias("restored_at"))
     ok = parsed.where(F.col("fields_ok")).join(flags, "file_name", "left")
@@ -210,11 +216,11 @@ def key_conflicts(cleaned_lines: DataFrame) -> DataFrame:
         .where(F.col("variants") >= 2)
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame, parsed: DataFrame | None = None, cleaned: DataFrame | None = None) -> DataFrame:
     """Detail-table data lines that cannot be loaded as they stand, with the
     first reason: field_count, null_key or bad_date."""
-    parsed = parse_files(lines).where(F.col("table").isNotNull())
-    cl = clean_lines(lines).select("file_name", "line_no", "cleaned")
+    parsed = parsed if parsed is not None else detail_lines(lines)
+    cl = (cleaned if cleaned is not None else clean_lines(lines, parsed)).select("file_name", "line_no", "cleaned")
     rows = parsed.join(cl, ["file_name", "line_no"], "left")
     _, null_key = _key_of(F.col("table"), F.col("names"), F.col("cleaned"))
     null_key = null_key & (F.col("table") != "ft_posting_f")
@@ -227,18 +233,24 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return rows.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def file_status(lines: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
-    """Per detail-table file: 'Success' or 'Error' and the distinct cleaned rows.
+def received_files(lines: DataFrame) -> DataFrame:
+    """file_name, received_ts and table of the files that feed a detail table."""
+    return lines.where(F.col("line_no") == 1).select("file_name", "received_ts") \
+        .withColumn("table", target_table(F.col("file_name"))).where(F.col("table").isNotNull())
+
+
+def file_status(lines: DataFrame, cleaned: DataFrame | None = None, parsed: DataFrame | None = None) -> DataFrame:
+    """Per detail-table file: 'Success' or 'Error' with its cause, and the distinct cleaned rows.
 
     A file fails when a data line's field count differs from the header's,
     a key part is NULL, or a key holds two different cleaned rows.
-    ``cleaned`` may pass ``clean_lines(lines)`` already computed.
+    ``cleaned`` and ``parsed`` may pass ``clean_lines(lines)`` and
+    ``detail_lines(lines)`` already computed.
     """
-    parsed = parse_files(lines).where(F.col("table").isNotNull())
-    files = lines.where(F.col("line_no") == 1).select("file_name", "received_ts") \
-        .withColumn("table", target_table(F.col("file_name"))).where(F.col("table").isNotNull())
+    parsed = parsed if parsed is not None else detail_lines(lines)
+    files = received_files(lines)
     counts_bad = parsed.groupBy("file_name").agg(F.bool_or(~F.col("fields_ok")).alias("bad_count"))
-    cl = cleaned if cleaned is not None else clean_lines(lines)
+    cl = cleaned if cleaned is not None else clean_lines(lines, parsed)
     rows = distinct_rows(cl)
     kt, null_key = _key_of(F.col("table"), F.col("names"), F.col("cleaned"))
     keyed = F.col("table") != "ft_posting_f"
@@ -246,13 +258,16 @@ def file_status(lines: DataFrame, cleaned: DataFrame | None = None) -> DataFrame
         F.count(F.lit(1)).alias("n"), F.bool_or(null_key).alias("null_key"))
     per_file = per_key.groupBy("file_name").agg(
         F.sum("n").alias("distinct_rows"),
-        F.bool_or(keyed & ((F.col("n") > 1) | F.col("null_key"))).alias("bad_key"))
+        F.bool_or(keyed & F.col("null_key")).alias("null_key"), F.bool_or(keyed & (F.col("n") > 1)).alias("conflict"))
     st = files.join(counts_bad, "file_name", "left").join(per_file, "file_name", "left")
-    failed = F.coalesce(F.col("bad_count"), F.lit(False)) | F.coalesce(F.col("bad_key"), F.lit(False))
+    cause = F.when(F.col("bad_count"), "a line has more or fewer fields than the header") \
+        .when(F.col("null_key"), "a key column is empty").when(F.col("conflict"), "one key has different rows")
+    failed = cause.isNotNull()
     return st.select("file_name", "received_ts", F.col("table").alias("target_table"),
                      F.when(failed, "Error").otherwise("Success").alias("status"),
                      F.when(failed, F.lit(None).cast("long"))
-                     .otherwise(F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("long")).alias("row_count"))
+                     .otherwise(F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("long")).alias("row_count"),
+                     cause.alias("cause"))
 
 
 def typed(value: Column, data_type) -> Column:
@@ -303,8 +318,10 @@ def apply_upserts(rows: DataFrame, table: str, target: DataFrame | None = None)
     return agg.select(*[F.col(n) if n in keys else F.col(f"{n}.v").alias(n) for n, _ in schema])
 
 
-def last_full_refresh(rows: DataFrame) -> DataFrame:
-    """The distinct rows of the last successful file: each file replaces the table."""
-    last = rows.agg(F.max("_order").alias("_last"))
+def last_full_refresh(rows: DataFrame, status: DataFrame, table: str) -> DataFrame:
+    """The distinct rows of the table's last successful file: each file replaces the
+    table, one with a header alone by no rows."""
+    last = status.where((F.col("target_table") == table) & (F.col("status") == "Success")) \
+        .agg(F.max(F.struct("received_ts", "file_name")).alias("_last"))
     data = [c for c in rows.columns if not c.startswith("_")]
     return rows.join(last, rows["_order"] == last["_last"], "left_semi").select(*data).dropDuplicates()

@@ -96,14 +96,16 @@ def extract_load_stream(spark: SparkSession, lines_path: str, root: str) -> Data
     write_status = batch_writer(status_store)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        cleaned = materialize(ex.clean_lines(batch))
-        status = materialize(ex.file_status(batch, cleaned))
+        parsed = materialize(ex.detail_lines(batch).drop("line"))
+        cleaned = materialize(ex.clean_lines(batch, parsed))
+        status = materialize(ex.file_status(batch, cleaned, parsed))
+        touched = {r[0] for r in status.where("status = 'Success'").select("target_table").distinct().collect()}
         for table in DETAIL_TABLES:
+            if table not in touched:
+                continue
             rows = ex.successful_rows(cleaned, status, table)
             if table == "ft_posting_f":
-                new = ex.last_full_refresh(rows)
-                if new.limit(1).count() == 0:
-                    continue
+                new = ex.last_full_refresh(rows, status, table)
             else:
                 target = materialize(wh.read("ds", table)) if wh.exists("ds", table) else None
                 new = ex.apply_upserts(rows, table, target)

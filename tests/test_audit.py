@@ -1,6 +1,7 @@
 """The run log and the report-date rule."""
 
 import datetime as dt
+import time
 
 import pytest
 
@@ -40,3 +41,17 @@ def test_failed_step_logs_cut_error_and_raises(spark):
     assert rows["fill_account_balance_f"].message == "x" * 200
     assert len(rows["load_md_account_d"].message) == 500
     assert rows["load_md_account_d"].end_ts is not None
+
+
+def test_log_times_do_not_depend_on_the_machine_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        log = RunLog(spark, new_run_dir(spark, "audit_zone") + "/etl_log")
+        with log.step("fill_account_turnover_f", "range"):
+            pass
+        start = log.read().selectExpr("unix_timestamp(start_ts)").first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert abs(start - time.time()) < 600

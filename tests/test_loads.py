@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerkit.plans import loads
 from ledgerkit.plans.loads import table_after_loads
+from ledgerkit.session import new_run_dir
 from ledgerkit.sources import extracts as ex
-from ledgerkit.sources.store import upsert
+from ledgerkit.sources.audit import RunLog
+from ledgerkit.sources.store import Warehouse, upsert
 from tests.helpers import d
 from tests.test_cleaning import lines_df
 
@@ -68,3 +72,39 @@ def test_loading_twice_changes_nothing(spark):
     twice = table_after_loads(lines, "md_account_d", target=once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.where(F.col("account_rk").isNull()).count() == 0
+
+
+def test_a_file_with_a_header_alone_empties_the_postings(spark):
+    head = b"OPER_DATE;CREDIT_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_ACCOUNT_RK;DEBET_AMOUNT"
+    files = [("inbox/ft_posting_f_1.csv", T1, [head, b";1;10.00;2;10.00"]), ("inbox/ft_posting_f_2.csv", T2, [head])]
+    assert table_after_loads(lines_df(spark, files[:1]), "ft_posting_f").count() == 1
+    assert table_after_loads(lines_df(spark, files), "ft_posting_f").count() == 0
+
+
+def test_header_is_decoded_by_the_whole_file(spark):
+    # The header alone is valid UTF-8; the byte after it is not.
+    files = [("inbox/md_currency_d_1.csv", T1, ["имя".encode(), "рубль".encode("cp1251")])]
+    assert ex.header_columns(lines_df(spark, files)).first().column_name == "имя".encode().decode("cp1251").lower()
+
+
+def test_one_failing_table_is_logged_and_stops_no_other(spark, monkeypatch):
+    files = [("inbox/md_account_d_1.csv", T1, [HEAD, b"01.01.2018;;1;30102810000000000001;" + P + b";34;643"]),
+             ("inbox/md_account_d_2.csv", T2, [HEAD, b";;2;30102810000000000002;" + P + b";34;643"]),
+             ("inbox/ft_balance_f_1.csv", T1, [b"ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT", b"31.12.2017;1;34;5"])]
+    wh = Warehouse(spark, new_run_dir(spark, "failing_table"))
+    log = RunLog(spark, wh.path("logs", "etl_log"))
+    store = loads.overwrite_table
+
+    def failing(wh, layer, table, df):
+        assert {r.status for r in log.read().collect()} >= {"Running"}
+        if table == "ft_balance_f":
+            raise OSError("no space left")
+        return store(wh, layer, table, df)
+
+    monkeypatch.setattr(loads, "overwrite_table", failing)
+    with pytest.raises(OSError):
+        loads.load_extracts(spark, lines_df(spark, files), wh, ("ft_balance_f", "md_account_d"))
+    assert wh.read("ds", "md_account_d").count() == 1
+    rows = sorted((r.dag_id, r.status, r.message.split(": ")[1]) for r in log.read().collect())
+    assert rows == [("load_ft_balance_f", "Error", "no space left"), ("load_md_account_d", "Error", "a key column is empty"),
+                    ("load_md_account_d", "Success", "строк 1")]
