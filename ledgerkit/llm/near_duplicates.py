@@ -171,8 +171,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                   .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), "near_same")
     # Of equal sets one stands for all.
     by_key = Window.partitionBy("key")
+    # Near copies meet in most of their parts: parts with the same members count as one,
+    # named by a hash of those members.
+    members = F.struct(F.count("*").over(by_key).alias("n"), F.bit_xor(F.xxhash64("doc_id")).over(by_key).alias("x"),
+                       F.bit_xor(F.xxhash64("doc_id", F.lit(1))).over(by_key).alias("y"))
     met = stored(sketch_parts(named, width, percent)
-                 .withColumn("n", F.count("*").over(by_key)).where("n > 1")
+                 .select("doc_id", members.alias("m")).where("m.n > 1")
+                 .select(F.xxhash64("m.n", "m.x", "m.y").alias("key"), "doc_id", "m.n").distinct()
                  .join(same.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "near_met")
     # Rows that share a doc_id have no sketch in common: theirs is null and rules out nothing.
     alone = F.count("*") == 1
