@@ -47,18 +47,35 @@ def test_classifier_parts_two_kinds_of_text():
     assert 0 <= model.score(finder.of(b"")) <= 1
 
 
-def test_search_matches_scoring_every_document(docs, texts):
-    bags = {k: Counter(words(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))) for k, t in enumerate(texts)}
-    bags = {k: b for k, b in bags.items() if b}
+def best_scores(texts, queries, k):
+    bags = {i: Counter(words(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))) for i, t in enumerate(texts)}
+    bags = {i: b for i, b in bags.items() if b}
     mean, df = sum(b.total() for b in bags.values()) / len(bags), Counter(t for b in bags.values() for t in b)
     idf = {t: math.log(1 + (len(bags) - n + 0.5) / (n + 0.5)) for t, n in df.items()}
-    got = search(docs, docs.where("doc_id % 7 = 0"), k=5).collect()
-    for q in [k for k in bags if k % 7 == 0]:
+    for q in filter(bags.get, queries):
         score = lambda b: sum(idf[t] * b[t] * 2.2 / (b[t] + 1.2 * (0.25 + 0.75 * b.total() / mean)) for t in bags[q] if t in b)
-        want = sorted((s for k, b in bags.items() if k != q and (s := score(b))), reverse=True)[:5]
+        yield q, sorted((s for i, b in bags.items() if i != q and (s := score(b))), reverse=True)[:k]
+
+
+def test_search_matches_scoring_every_document(docs, texts):
+    got = search(docs, docs.where("doc_id % 7 = 0"), k=5).collect()
+    for q, want in best_scores(texts, range(0, len(texts), 7), 5):
         assert np.allclose([r.score for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q], want, atol=1e-5)
 
 
+def test_search_skips_no_match_in_many_blocks(spark):
+    # Two made-up languages with common and rare words, and a group of equal texts.
+    rng = np.random.default_rng(11)
+    made = [" ".join(f"{'ab'[k % 2]}{int(w)}" for w in rng.zipf(1.3, rng.integers(3, 40)) % 3000) for k in range(1500)]
+    made += [made[4]] * 200
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").coalesce(1)
+    got = search(docs, docs.where("doc_id % 100 = 4"), k=7).collect()
+    for q, want in best_scores(made, range(4, len(made), 100), 7):
+        found = sorted((r for r in got if r.query_id == q), key=lambda r: r["rank"])
+        assert np.allclose([r.score for r in found], want, atol=1e-5)
+        assert found == sorted(found, key=lambda r: (-r.score, r.doc_id))
+
+
 def test_mix_meets_the_targets(spark, docs, empty):
     rows = spark.range(3000).select("id", F.element_at(F.array(F.lit("a"), F.lit("b"), F.lit(None)), (F.col("id") % 3 + 1).cast("int")).alias("source"),
                                     (F.col("id") % 50).alias("size"), F.xxhash64("id").alias("tie"))
