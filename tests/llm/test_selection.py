@@ -76,6 +76,12 @@ def test_search_skips_no_match_in_many_blocks(spark):
         assert found == sorted(found, key=lambda r: (-r.score, r.doc_id))
 
 
+def test_search_without_common_terms_or_rows(spark, docs, empty):
+    pairs = spark.createDataFrame([(k, f"w{k // 2}") for k in range(60)], "doc_id long, text string").coalesce(1)
+    assert {(r.query_id, r.doc_id) for r in search(pairs, pairs).collect()} == {(k, k ^ 1) for k in range(60)}
+    assert search(docs, empty).count() == search(empty, empty).count() == search(empty, docs).count() == 0
+
+
 def test_mix_meets_the_targets(spark, docs, empty):
     rows = spark.range(3000).select("id", F.element_at(F.array(F.lit("a"), F.lit("b"), F.lit(None)), (F.col("id") % 3 + 1).cast("int")).alias("source"),
                                     (F.col("id") % 50).alias("size"), F.xxhash64("id").alias("tie"))
