@@ -1,16 +1,16 @@
 """Remove passages of several lines that the corpus has more than once.
 
-Lines are grouped into chunks whose edges depend only on the lines around them: a
-rolling hash runs over the hashes of two neighbouring lines, and a chunk ends where
-it is smaller than before and after. An added or lost line therefore moves only the
-edges near it, and a shared passage is cut alike in every document. A chunk has at
-least two lines, three on average.
-
-Of equal chunks the first stays (lowest doc_id, null first, then place in the text)
-and all others go, in the same document too. Equality is that of bytes; should
-unequal chunks share a hash, they all stay. Rows that agree in doc_id and text count as
-one document, and each keeps what that keeps. Texts of one line and null texts stay
-as they are. All of it is DataFrame expressions.
+Every line is paired with the next one; white lines between them belong to the pair.
+A passage that occurs again is a row of pairs that occur again, whatever stands
+around it, so it is found whole from two lines on. The rows of pairs hold hashes only;
+the texts of those that occur again are then compared by bytes, and where unequal
+pairs share a hash, they all stay.
+
+Of equal pairs the first stays (lowest doc_id, null first, then place in the text).
+The lines of all others go, in the same document too, except those that another
+pair's first occurrence needs: every repeated pair is left whole in one place. Rows
+that agree in doc_id and text count as one document, and each keeps what that keeps.
+Texts of one line and null texts stay as they are. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,47 +21,48 @@ from pyspark.sql import functions as F
 from ledgerkit.llm.common import documents, let, stored
 
 
-def chunks(text: Column) -> Column:
-    """The chunks of a text, as strings that joined by line ends give the text."""
+def line_pairs(text: Column) -> Column:
+    """Each line that isn't white with the next such line: their indexes (at, end) and a hash from one to the other."""
 
-    def cut(lines: Column) -> Column:
-        n = F.size(lines)
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        return let(hashes, lambda h: let(
-            F.transform(h, lambda x, i: x.bitwiseXOR(F.shiftleft(F.coalesce(F.get(h, i - 1), F.lit(0)), 1))),
-            lambda r: let(
-                F.when(n < 4, F.array().cast("array<int>")).otherwise(F.filter(
-                    F.sequence(F.lit(2), F.greatest(n - 2, F.lit(2))),
-                    lambda i: (F.get(r, i - 1) < F.get(r, i - 2)) & (F.get(r, i - 1) <= F.get(r, i)))),
-                lambda ends: F.transform(
-                    F.concat(ends, F.array(n)),
-                    lambda end, k: let(F.coalesce(F.get(ends, k - 1), F.lit(0)), lambda start: F.array_join(
-                        F.slice(lines, start + 1, end - start), "\n"))))))
+    def pair(lines: Column) -> Column:
+        written = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(r"\S"))
+        return let(written, lambda w: F.transform(
+            F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0))),
+            lambda at, k: let(F.get(w, k + 1), lambda end: F.struct(
+                at.alias("at"), end.alias("end"), F.xxhash64(F.slice(lines, at + 1, end - at + 1)).alias("hash")))))
 
-    return let(F.split(text, "\n"), cut)
+    return let(F.split(text, "\n"), pair)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` packed as ``doc``, with kept_text and n_removed (chunks)."""
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    pieces = (keyed.where(F.contains("text", F.lit("\n")))
-              .select("doc_id", "text_hash", F.posexplode(chunks(F.col("text"))).alias("at", "chunk"))
-              .where(F.contains("chunk", F.lit("\n")) & (F.length(F.trim(F.translate("chunk", "\n\r\t", "   "))) > 0)))
-    place = F.struct("doc_id", "text_hash", "at")
-    # Equal rows have equal places, so they can't make a chunk a repeated one.
-    repeated = stored(pieces.withColumn("hash", F.xxhash64("chunk")).groupBy("hash").agg(
-        F.min(place).alias("first"), F.max(place).alias("last"), F.min("chunk").alias("low"), F.max("chunk").alias("high"))
-        .where("first != last and low = high").select("hash", "first"), "line_repeats")
-    removed = (pieces.select(F.xxhash64("chunk").alias("hash"), place.alias("place")).join(repeated, "hash")
-               .where("place != first").groupBy("place.doc_id", "place.text_hash")
-               .agg(F.collect_set(F.col("place.at") + 1).alias("gone")))
-    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
-    joined = packed.join(removed, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash")), "left")
-    left = lambda c: F.transform(F.array_except(F.sequence(F.lit(1), F.size(c)), F.col("gone")), lambda i: F.element_at(c, i))
-    return joined.select(
-        "doc", F.when(F.col("gone").isNull(), F.col("doc.text"))
-        .otherwise(let(chunks(F.col("doc.text")), lambda c: F.array_join(left(c), "\n"))).alias("kept_text"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"))
+    """``docs`` packed as ``doc``, with kept_text and n_removed (lines)."""
+    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
+    pairs = stored(keyed.where(F.contains("doc.text", F.lit("\n")))
+                   .select("_id", "_hash", F.explode(line_pairs(F.col("doc.text"))).alias("pair"))
+                   .select(F.struct("_id", "_hash", "pair.at").alias("place"), "pair.end", "pair.hash"), "line_pairs")
+    # Equal rows have equal places, so they can't make a pair a repeated one.
+    repeated = stored(pairs.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+                      .where("first != last").select("hash", "first"), "line_repeats")
+    found = stored(pairs.join(repeated, "hash").select("place", "end", "hash", F.expr("place = first").alias("stays")), "line_found")
+
+    def with_pairs(found: DataFrame, how: str) -> DataFrame:
+        by_text = found.groupBy(F.col("place._id").alias("doc_id"), F.col("place._hash").alias("text_hash")).agg(
+            F.collect_set(F.struct("place.at", "end", "hash", "stays")).alias("pairs"))
+        return keyed.join(by_text, F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash")), how)
+
+    passages = let(F.split("doc.text", "\n"), lambda lines: F.transform("pairs", lambda p: F.struct(
+        p.hash.alias("hash"), F.array_join(F.slice(lines, p.at + 1, p.end - p.at + 1), "\n").alias("passage"))))
+    unequal = stored(with_pairs(found, "inner").select(F.inline(passages)).groupBy("hash")
+                     .agg(F.min("passage").alias("low"), F.max("passage").alias("high")).where("low != high").select("hash"),
+                     "line_unequal")
+    covered = lambda keep: F.flatten(F.transform(F.filter("pairs", lambda p: p.stays == F.lit(keep)),
+                                                 lambda p: F.sequence(p.at, p.end)))
+    gone = F.array_except(covered(False), covered(True))
+    left = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: F.get(lines, i))
+    return with_pairs(found.join(unequal, "hash", "left_anti"), "left").select("doc", gone.alias("gone")).select(
+        "doc", F.when(F.coalesce(F.size("gone"), F.lit(0)) <= 0, F.col("doc.text"))
+        .otherwise(let(F.split("doc.text", "\n"), lambda lines: F.array_join(left(lines), "\n"))).alias("kept_text"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"))
 
 
 def corpus_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +74,6 @@ def corpus_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents with their repeated passages removed; one of which nothing is left goes."""
-    kept = remove_repeats(docs).where("n_removed = 0 or kept_text != ''")
+    kept = remove_repeats(docs).where((F.col("n_removed") == 0) | F.col("kept_text").rlike(r"\S"))
     columns = [F.col("kept_text").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]
     return kept.select(*columns)

@@ -1,6 +1,7 @@
 """Near duplicates, repeated bytes and line chunks against brute force."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -60,3 +61,46 @@ def test_the_inside_of_a_shared_passage_stays_once(spark, docs, texts, empty):
     assert all(single[k] == t for k, t in enumerate(texts) if t is None or "\n" not in t)
     assert without_repeats(docs).columns == docs.columns
     assert without_repeats(empty).count() == 0
+
+
+def kept_lines(texts):
+    """Which text each text leaves: of equal pairs of neighbouring lines the first stays."""
+    count, seen, pairs, out = Counter(), set(), [], []
+    for t in texts:
+        lines = t.split("\n")
+        written = [i for i, x in enumerate(lines) if x.strip()]
+        pairs.append([(i, j, "\n".join(lines[i:j + 1])) for i, j in zip(written, written[1:], strict=False)])
+        count.update(p for *_, p in pairs[-1])
+    for t, own in zip(texts, pairs, strict=True):
+        gone, needed = set(), set()
+        for i, j, p in own:
+            if count[p] > 1:
+                (gone if p in seen else needed).update(range(i, j + 1))
+                seen.add(p)
+        out.append("\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone - needed))
+    return out
+
+
+@pytest.mark.parametrize("gap", ["\n", "\n\n"])
+def test_short_shared_passages_go_whole_whatever_surrounds_them(spark, gap):
+    texts, expected = [], []
+    for n in range(2, 7):
+        passage = [f"passage {n} line {k}" for k in range(n)]
+        for copy in range(4):
+            before, after = ([f"{side} {n} {copy} {k}" for k in range(size)] for side, size in (("before", copy), ("after", 3 - copy)))
+            texts.append(gap.join([*before, *passage, *after]))
+            expected.append([*before, *(passage if copy == 0 else []), *after])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc.doc_id: r.kept_text for r in remove_repeats(rows).collect()}
+    assert [[x for x in out[k].split("\n") if x] for k in range(len(texts))] == expected
+
+
+def test_kept_lines_match_brute_force(spark, texts):
+    rng = random.Random(3)
+    mixed = ["\n".join(rng.choice(["a", "b", "c", "d", "e", "f", "g", "h", "", " "]) for _ in range(rng.randint(1, 9))) for _ in range(60)]
+    for given in (mixed, [t or "" for t in texts]):
+        rows = spark.createDataFrame(list(enumerate(given)), "doc_id long, text string").repartition(3)
+        out = {r.doc.doc_id: (r.kept_text, r.n_removed) for r in remove_repeats(rows).collect()}
+        kept = kept_lines(given)
+        assert [out[k][0] for k in range(len(given))] == kept
+        assert all((n > 0) == (text != given[k]) for k, (text, n) in out.items())
