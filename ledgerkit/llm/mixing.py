@@ -1,15 +1,15 @@
 """Mix sources to target weights by entropy balancing.
 
 Every document gets a rate, the expected number of its copies in the mix. Among
-all rates that meet the constraints of a source, the balanced ones stay closest
-(in entropy) to taking each document once. The constraints of a source are its
-target in words, and as many documents as that target implies at the source's
-mean length, so that a mix does not drift towards long or short documents. The
-dual of that problem is convex with one pair of multipliers per source:
+all rates that give a source its target in words and stay within the most allowed
+copies, the balanced ones stay closest (in entropy) to taking each document once.
+The dual of that problem has one multiplier per source:
 
-    rate = exp(a + b * size)
+    rate = min(max_repeat, exp(b * size))
 
-Newton's method solves it; each iteration is one aggregation over the documents.
+So a source that must grow repeats its long documents first, and one that must
+shrink drops them first: that changes the fewest documents. Newton's method solves
+for b; each iteration is one aggregation over the documents counted by size.
 The rates are then rounded into whole copies along the documents sorted by size,
 so that the words taken from a source stay within about one document of its target.
 """
@@ -61,34 +61,38 @@ def source_targets(sources: DataFrame, weights: Sequence[int] = WEIGHTS,
             .drop("weight", "limit", "fill", "level"))
 
 
-def balanced_multipliers(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-10) -> DataFrame:
-    """Solve the dual by Newton's method.
+def balanced_multipliers(sizes: DataFrame, targets: DataFrame, max_repeat: float = MAX_REPEAT,
+                         tolerance: float = 1e-9) -> DataFrame:
+    """Solve the dual by Newton's method on the logarithm of the words taken.
 
-    ``sizes`` has source and size per document, ``targets`` source, source_size,
-    n_docs and target. Returns the targets with the multipliers a and b (b for
-    sizes divided by the source's mean). Sources without words are left out.
+    ``sizes`` has source and size per document, ``targets`` source, source_size and
+    target. Returns the targets with the multiplier b. The words taken grow with b, and
+    b lies between 0 and log(target / source_size); a step that leaves what is known of
+    that range halves it instead. Sources without words are left out.
     """
+    counts = stored(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "mix_counts")
+    end = F.log(F.col("target") / F.col("source_size"))
+    full = F.col("target") >= F.lit(max_repeat) * F.col("source_size")
     state = stored(targets.where("source_size > 0 and target > 0").select(
-        "*", F.lit(0.0).alias("a"), F.lit(0.0).alias("b")), "mix_step")
+        "*", F.least(end, F.lit(0.0)).alias("low"), F.greatest(end, F.lit(0.0)).alias("high"),
+        F.when(full, F.greatest(end, F.lit(0.0))).otherwise(0.0).alias("b")), "mix_step")
     for _ in range(MAX_STEPS):
-        s = state.alias("s")
-        x = F.col("d.size") * F.col("s.n_docs") / F.col("s.source_size")
-        rate = F.exp(F.col("s.a") + F.col("s.b") * x)
-        moments = (sizes.alias("d").join(s, F.col("d.source").eqNullSafe(F.col("s.source")))
+        size = F.col("d.size")
+        rate = F.exp(F.col("s.b") * size)
+        moments = (counts.alias("d").join(state.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
                    .groupBy(F.col("s.source").alias("source"))
-                   .agg(F.sum(rate).alias("m0"), F.sum(rate * x).alias("m1"), F.sum(rate * x * x).alias("m2")))
-        wanted = F.col("n_docs") * F.col("target") / F.col("source_size")
-        det = F.col("m0") * F.col("m2") - F.col("m1") * F.col("m1")
-        g0, g1 = wanted - F.col("m0"), wanted - F.col("m1")
-        # With a single document length both constraints are one: only a moves.
-        flat = det <= 1e-9 * F.col("m0") * F.col("m2")
-        step = (moments.alias("m").join(s, F.col("m.source").eqNullSafe(F.col("s.source")))
-                .select("s.*", F.greatest(F.abs(g0), F.abs(g1)).alias("gap"), wanted.alias("wanted"),
-                        F.when(flat, g0 / F.col("m0")).otherwise((F.col("m2") * g0 - F.col("m1") * g1) / det).alias("da"),
-                        F.when(flat, 0.0).otherwise((F.col("m0") * g1 - F.col("m1") * g0) / det).alias("db")))
-        step = stored(step.withColumn("a", F.col("a") + F.col("da")).withColumn("b", F.col("b") + F.col("db")), "mix_step")
-        state = step.drop("gap", "wanted", "da", "db")
-        worst = step.agg(F.max(F.col("gap") / F.col("wanted"))).first()[0]
+                   .agg(F.sum(F.least(rate, F.lit(max_repeat)) * F.col("n") * size).alias("words"),
+                        F.sum(F.when(rate < max_repeat, rate * F.col("n") * size * size).otherwise(0.0)).alias("slope")))
+        low = F.when(F.col("words") < F.col("target"), F.col("b")).otherwise(F.col("low"))
+        high = F.when(F.col("words") > F.col("target"), F.col("b")).otherwise(F.col("high"))
+        newton = F.col("b") + F.try_divide(F.log(F.col("target") / F.col("words")) * F.col("words"), F.col("slope"))
+        step = stored(moments.alias("m").join(state.alias("s"), F.col("m.source").eqNullSafe(F.col("s.source")))
+                      .select("s.*", "words", "slope").withColumns({"low": low, "high": high, "newton": newton})
+                      .withColumn("gap", F.abs(F.col("words") / F.col("target") - 1)), "mix_step")
+        inside = (F.col("newton") >= F.col("low")) & (F.col("newton") <= F.col("high"))
+        state = step.withColumn("b", F.when(F.col("gap") < tolerance, F.col("b")).when(inside, F.col("newton"))
+                                .otherwise((F.col("low") + F.col("high")) / 2)).drop("words", "slope", "newton", "gap")
+        worst = step.agg(F.max("gap")).first()[0]
         if worst is None or worst < tolerance:
             break
     return state
@@ -104,15 +108,13 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, total_share: float =
     without words get no copies. An empty table gives an empty result.
     """
     sizes = docs.select("source", "size")
-    totals = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs")),
-                    "mix_sources")
+    totals = stored(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "mix_sources")
     targets = stored(source_targets(totals, weights, total_share, max_repeat), "mix_targets")
-    solved = balanced_multipliers(sizes, targets).select(F.col("source").alias("_s"), "a", "b")
+    solved = balanced_multipliers(sizes, targets, max_repeat).select(F.col("source").alias("_s"), "b")
     rates = stored(targets.join(solved, F.col("source").eqNullSafe(F.col("_s")), "left").select(
-        F.col("source").alias("_source"), "source_size", "target", "n_docs", "a", "b"), "mix_rates")
-    x = F.col("size") * F.col("n_docs") / F.col("source_size")
+        F.col("source").alias("_source"), "source_size", "target", "b"), "mix_rates")
     # Rounded, so that sums taken in another order don't tip a copy.
-    rate = F.coalesce(F.round(F.least(F.exp(F.col("a") + F.col("b") * x), F.lit(max_repeat)), 6), F.lit(0.0))
+    rate = F.coalesce(F.round(F.least(F.exp(F.col("b") * F.col("size")), F.lit(max_repeat)), 6), F.lit(0.0))
     rated = (docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
              .withColumn("_rate", rate)
              .withColumn("_band", F.floor(8 * F.log2(F.col("size") + 1)))
@@ -130,7 +132,7 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, total_share: float =
     return (rated.join(offsets, F.col("_source").eqNullSafe(F.col("_o")) & (F.col("_band") == F.col("_ob"))
                        & (F.col("_salt") == F.col("_os")))
             .withColumn("copies", (F.floor(upper) - F.floor(lower)).cast("int"))
-            .drop("_source", "_band", "_salt", "_o", "_ob", "_os", "_before", "_rate", "n_docs", "a", "b"))
+            .drop("_source", "_band", "_salt", "_o", "_ob", "_os", "_before", "_rate", "b"))
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.mixing import mix, mix_texts
@@ -82,6 +83,19 @@ def test_search_without_common_terms_or_rows(spark, docs, empty):
     assert search(docs, empty).count() == search(empty, empty).count() == search(empty, docs).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.4, 1.5, 1.9, 2.0])
+def test_mix_rates_tilt_by_size_within_the_limit(spark, share):
+    sizes, n = (10, 300, 1000, 3000), 100
+    low, high = -1.0, 1.0
+    rates = lambda b: [min(2.0, math.exp(min(b * s, 50))) for s in sizes]
+    for _ in range(100):
+        b = (low + high) / 2
+        low, high = (b, high) if sum(r * s for r, s in zip(rates(b), sizes, strict=True)) < share * sum(sizes) else (low, b)
+    rows = spark.createDataFrame([("a", s, 7 * k + s) for s in sizes for k in range(n)], "source string, size long, tie long")
+    got = {r["size"]: r.copies for r in mix(rows, total_share=share).groupBy("size").agg(F.sum("copies").alias("copies")).collect()}
+    assert all(abs(got[s] - n * r) <= 1.01 for s, r in zip(sizes, rates(high), strict=True))
+
+
 def test_mix_meets_the_targets(spark, docs, empty):
     rows = spark.range(3000).select("id", F.element_at(F.array(F.lit("a"), F.lit("b"), F.lit(None)), (F.col("id") % 3 + 1).cast("int")).alias("source"),
                                     (F.col("id") % 50).alias("size"), F.xxhash64("id").alias("tie"))
