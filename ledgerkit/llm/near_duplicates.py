@@ -167,9 +167,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = stored(shingle_sets(docs, width), "near_sets")
     equal = stored(sets.where("n_shingles > 0 and doc_id is not null").groupBy("low", "high", "n_shingles")
                    .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last"), "near_equal")
-    same = stored(sets.join(equal.drop("n_shingles", "last"), ["low", "high"]).where("doc_id != first")
-                  .select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), "near_same")
-    # Of equal sets one stands for all.
+    copies = stored(sets.join(equal.drop("n_shingles", "last"), ["low", "high"]).where("doc_id != first")
+                    .select("doc_id", "low", "high", "first").distinct(), "near_same")
+    same = copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
+    # Of equal sets one stands for all. A document that also has a text of its own still takes part.
+    own = sets.where("n_shingles > 0").join(copies, ["doc_id", "low", "high"], "left_anti")
+    copied = stored(copies.select("doc_id").distinct().join(own, "doc_id", "left_anti"), "near_copied")
     by_key = Window.partitionBy("key")
     # Near copies meet in most of their parts: parts with the same members count as one,
     # named by a hash of those members.
@@ -178,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     met = stored(sketch_parts(named, width, percent)
                  .select("doc_id", members.alias("m")).where("m.n > 1")
                  .select(F.xxhash64("m.n", "m.x", "m.y").alias("key"), "doc_id", "m.n").distinct()
-                 .join(same.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "near_met")
+                 .join(copied, "doc_id", "left_anti"), "near_met")
     # Rows that share a doc_id have no sketch in common: theirs is null and rules out nothing.
     alone = F.count("*") == 1
     sketches = sets.groupBy("doc_id").agg(F.when(alone, F.first("n_shingles")).alias("n"),

@@ -31,6 +31,13 @@ def test_components_match_all_pairs(docs, texts, width, percent):
     assert got == groups(texts, width, percent)
 
 
+def test_a_document_with_a_copied_text_is_linked_by_its_other_text(spark):
+    text = lambda name, last: " ".join([*[f"{name}{k}" for k in range(80)], last])
+    rows = [(1, text("a", "end")), (2, text("a", "end")), (2, text("b", "end")), (3, text("b", "changed")), (4, text("c", "end"))]
+    out = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in out} == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
 def test_one_document_of_each_group_stays(docs, texts, empty):
     kept = one_of_each_group(docs)
     assert kept.columns == docs.columns
