@@ -38,6 +38,11 @@ def year_months(year: int) -> list[dt.date]:
     return [dt.date(year, m, 1) for m in range(1, 13)]
 
 
+def day_range(first: dt.date, last: dt.date) -> list[dt.date]:
+    """The days from first to last, both included."""
+    return [first + dt.timedelta(days=k) for k in range((last - first).days + 1)]
+
+
 def month_bounds(first_day: dt.date) -> tuple[dt.date, dt.date]:
     """First and last day of the month starting on ``first_day``."""
     nxt = dt.date(first_day.year + first_day.month // 12, first_day.month % 12 + 1, 1)

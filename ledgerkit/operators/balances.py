@@ -15,6 +15,7 @@ holds whole accounts and at most one row per account and day).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,69 +56,33 @@ def account_day_grid(accounts: DataFrame, turnover: DataFrame, first: dt.date, l
         F.coalesce("debet_amount_rub", zero_r).alias("debet_amount_rub"))
 
 
-def roll_forward(grid: DataFrame, opening: DataFrame, first: dt.date) -> DataFrame:
-    """Closing balances of the grid's days from the opening rows of first - 1.
-
-    ``grid`` is ``account_day_grid`` output; rows whose side is neither А nor
-    П are dropped (no balance can be signed for them). ``opening`` holds
-    (account_rk, balance_out, balance_out_rub) as of first - 1. Only an
-    island starting on ``first`` continues an opening; later islands restart
-    from zero, as after a validity gap. Turnover is never revalued.
-    """
-    g = grid.where(F.col("char_type").isin(ACTIVE, PASSIVE))
-    active = F.col("char_type") == ACTIVE
-    by_day = Window.partitionBy("account_rk").orderBy("on_date")
-    g = g.select(
-        "on_date", "account_rk",
-        F.when(active, F.col("debet_amount") - F.col("credit_amount"))
-        .otherwise(F.col("credit_amount") - F.col("debet_amount")).alias("signed"),
-        F.when(active, F.col("debet_amount_rub") - F.col("credit_amount_rub"))
-        .otherwise(F.col("credit_amount_rub") - F.col("debet_amount_rub")).alias("signed_rub"),
-        F.date_sub(F.col("on_date"), F.row_number().over(by_day)).alias("island"))
-    open_day = lit_date(first - dt.timedelta(days=1))
-    o = opening.select(F.col("account_rk").alias("_acc"), open_day.alias("_island"),
-                       F.coalesce("balance_out", F.lit(0).cast(AMOUNT)).alias("open_amt"),
-                       F.coalesce("balance_out_rub", F.lit(0).cast(RUB)).alias("open_rub"))
-    g = g.join(o, on=[g["account_rk"] == o["_acc"], g["island"] == o["_island"]], how="left")
-    running = Window.partitionBy("account_rk", "island").orderBy("on_date") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Each sum is cast back to its stored type before the addition: adding
-    # wide decimals would otherwise give up fraction digits.
-    return g.select(
-        "on_date", "account_rk",
-        (F.coalesce("open_amt", F.lit(0).cast(AMOUNT)) + F.sum("signed").over(running).cast(AMOUNT))
-        .cast(AMOUNT).alias("balance_out"),
-        (F.coalesce("open_rub", F.lit(0).cast(RUB)) + F.sum("signed_rub").over(running).cast(RUB))
-        .cast(RUB).alias("balance_out_rub"))
+def balance_periods(accounts: DataFrame, turnover: DataFrame, opening: DataFrame,
+                    spans: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Closing balances as periods without turnover: account_rk, valid_from, valid_to,
+    balance_out and balance_out_rub, for the days of ``spans``.
 
+    ``spans`` are (first, last) pairs with a day or more between them. Each continues the
+    rows of ``opening`` (on_date, account_rk, balance_out, balance_out_rub) for the day
+    before it. A balance only changes on days with turnover:
 
-def roll_forward_by_account(accounts: DataFrame, turnover: DataFrame, opening: DataFrame,
-                            first: dt.date, last: dt.date) -> DataFrame:
-    """Closing balances of every valid account-day of [first, last], continuing
-    the opening rows (account_rk, balance_out, balance_out_rub) of first - 1.
-
-    Same rule as ``roll_forward``, planned around the fact that a balance
-    only changes on days with turnover:
-
-    1. Validity segments with a signable side are clipped to the range and
+    1. Validity segments with a signable side are clipped to the spans and
        grouped into islands of consecutive days (a small table: it grows
        with account versions, not with days).
-    2. Change points are the first day of each island, the opening (for the
-       island that starts on ``first``) and each turnover row, signed by the
+    2. Change points are the first day of each island, the opening (for an
+       island at the start of a span) and each turnover row, signed by the
        side of its own segment. Turnover on days without a segment is dropped.
-    3. A running sum per island over the change points gives the balance at
-       each of them; each change point is then exploded over the days up to
-       the next one (or the island's end).
+    3. A running sum per island over the change points gives the balance from
+       each of them up to the next one or the island's end.
 
-    The sort covers the change points only; the dense account-day grid is
-    produced by the final explode, already in its partition.
+    An island that starts later restarts from zero, as after a validity gap.
+    Turnover is never revalued.
     """
-    lo, hi = lit_date(first), lit_date(last)
+    pairs = F.array(*[F.struct(lit_date(a).alias("lo"), lit_date(b).alias("hi")) for a, b in spans])
     segs = winner_segments(accounts, "account_rk", "data_actual_date", "data_actual_end_date", ["char_type"])
-    segs = segs.where(F.col("char_type").isin(ACTIVE, PASSIVE) & (F.col("seg_from") <= hi)
-                      & (F.col("seg_to").isNull() | (F.col("seg_to") >= lo))) \
-        .select("account_rk", "char_type", F.greatest("seg_from", lo).alias("s"),
-                F.least(F.coalesce("seg_to", hi), hi).alias("e"))
+    segs = segs.where(F.col("char_type").isin(ACTIVE, PASSIVE)).select("*", F.inline(pairs)) \
+        .where((F.col("seg_from") <= F.col("hi")) & (F.col("seg_to").isNull() | (F.col("seg_to") >= F.col("lo")))) \
+        .select("account_rk", "char_type", F.greatest("seg_from", "lo").alias("s"),
+                F.least(F.coalesce("seg_to", "hi"), "hi").alias("e"))
     by_start = Window.partitionBy("account_rk").orderBy("s")
     new_run = F.coalesce(F.date_add(F.lag("e").over(by_start), 1) != F.col("s"), F.lit(True))
     segs = segs.withColumn("run_start", F.when(new_run, F.col("s")))
@@ -130,12 +95,13 @@ def roll_forward_by_account(accounts: DataFrame, turnover: DataFrame, opening: D
     zero_a, zero_r = F.lit(0).cast(AMOUNT), F.lit(0).cast(RUB)
     starts = islands.select("account_rk", "island", F.col("island").alias("on_date"),
                             zero_a.alias("signed"), zero_r.alias("signed_r"))
-    opens = opening.select("account_rk", lo.alias("island"),
+    opens = opening.select("account_rk", F.date_add("on_date", 1).alias("island"),
                            F.coalesce("balance_out", zero_a).alias("signed"),
                            F.coalesce("balance_out_rub", zero_r).alias("signed_r")) \
+        .where(F.col("island").isin([a for a, _ in spans])) \
         .join(islands.select("account_rk", "island"), ["account_rk", "island"], "left_semi") \
         .select("account_rk", "island", F.col("island").alias("on_date"), "signed", "signed_r")
-    t = turnover.where((F.col("on_date") >= lo) & (F.col("on_date") <= hi))
+    t = turnover.where(F.col("on_date").between(lit_date(spans[0][0]), lit_date(spans[-1][1])))
     seg_side = segs.select(F.col("account_rk").alias("_acc"), "char_type", "island", "s", "e")
     t = t.join(seg_side, (F.col("account_rk") == F.col("_acc"))
                & (F.col("on_date") >= F.col("s")) & (F.col("on_date") <= F.col("e")))
@@ -154,23 +120,41 @@ def roll_forward_by_account(accounts: DataFrame, turnover: DataFrame, opening: D
                            F.sum("signed").over(running).cast(AMOUNT).alias("balance_out"),
                            F.sum("signed_r").over(running).cast(RUB).alias("balance_out_rub"),
                            F.date_sub(F.lead("on_date").over(w), 1).alias("until"))
-    points = points.join(islands, ["account_rk", "island"])
-    days = day_sequence(F.col("on_date"), F.coalesce(F.col("until"), F.col("island_end")))
-    return points.select(F.explode(days).alias("on_date"), "account_rk", "balance_out", "balance_out_rub")
+    return points.join(islands, ["account_rk", "island"]).select(
+        "account_rk", F.col("on_date").alias("valid_from"), F.coalesce("until", "island_end").alias("valid_to"),
+        "balance_out", "balance_out_rub")
+
+
+def seed_periods(seed: DataFrame) -> DataFrame:
+    """Balance rows of single days as periods of one day."""
+    return seed.select("account_rk", F.col("on_date").alias("valid_from"), F.col("on_date").alias("valid_to"),
+                       "balance_out", "balance_out_rub")
 
 
-def account_balances(accounts: DataFrame, turnover: DataFrame, balances: DataFrame, rates: DataFrame,
-                     seed_day: dt.date, last: dt.date) -> DataFrame:
-    """The balance mart from the seed day through ``last``: seed rows plus
-    every valid account-day after it."""
+def daily_balances(periods: DataFrame, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """One row per account and day of its periods; with ``days``, for those days alone,
+    so that reading some month ends makes no rows for the days between."""
+    if days is None:
+        dates = day_sequence(F.col("valid_from"), F.col("valid_to"))
+    else:
+        dates = F.filter(F.array(*[lit_date(d) for d in days]), lambda d: d.between(F.col("valid_from"), F.col("valid_to")))
+    return periods.select(F.explode(dates).alias("on_date"), "account_rk", "balance_out", "balance_out_rub")
+
+
+def roll_forward_by_account(accounts: DataFrame, turnover: DataFrame, opening: DataFrame,
+                            first: dt.date, last: dt.date) -> DataFrame:
+    """Closing balances of every valid account-day of [first, last], continuing
+    the opening rows of first - 1. The dense account-day grid is only made by the
+    last step, already in its partition."""
+    return daily_balances(balance_periods(accounts, turnover, opening, [(first, last)]))
+
+
+def account_periods(accounts: DataFrame, turnover: DataFrame, balances: DataFrame, rates: DataFrame,
+                    seed_day: dt.date, last: dt.date) -> DataFrame:
+    """The balance mart from the seed day through ``last`` as periods: the seed day's rows
+    and the periods after it."""
     # The seed rows are both output rows and the opening of the roll-forward:
     # store them so they are computed once.
     seed = measured(seed_balances(balances, rates, seed_day), "seed_balances")
-    first = seed_day + dt.timedelta(days=1)
-    return seed.unionByName(roll_forward_by_account(accounts, turnover, seed, first, last))
-
-
-def extend_balances(accounts: DataFrame, turnover: DataFrame, stored_last_day: DataFrame,
-                    first: dt.date, last: dt.date) -> DataFrame:
-    """Balances for [first, last] continuing from stored rows of first - 1."""
-    return roll_forward_by_account(accounts, turnover, stored_last_day, first, last)
+    later = balance_periods(accounts, turnover, seed, [(seed_day + dt.timedelta(days=1), last)])
+    return seed_periods(seed).unionByName(later)

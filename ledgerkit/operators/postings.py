@@ -8,6 +8,7 @@ ones too: two equal payments may both be real.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,22 +73,27 @@ def attach_rate(facts: DataFrame, rates: DataFrame, date_col: str,
 
 
 def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
-                     first: dt.date, last: dt.date) -> DataFrame:
+                     first: dt.date, last: dt.date, keep: Sequence[str] = ()) -> DataFrame:
     """The turnover mart for [first, last]: per day and account with postings,
-    credit and debit sums in account currency and in roubles.
+    credit and debit sums in account currency and in roubles. ``keep`` adds columns
+    of the account's version that day.
 
     Postings are aggregated to account-days before any lookup; the rouble
     value is the day's sum times the rate of the currency of the account's
     version on that day (1 when there is no version or rate), which equals
     the sum of the converted postings exactly.
     """
-    daily = posting_sides(in_period(postings, "oper_date", first, last))
-    with_ccy = attach_account_version(daily, accounts, "on_date", ["currency_rk"])
+    return turnover_in_rub(posting_sides(in_period(postings, "oper_date", first, last)), accounts, rates, keep)
+
+
+def turnover_in_rub(daily: DataFrame, accounts: DataFrame, rates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Turnover-mart rows of ``posting_sides`` rows: both sums with their rouble values."""
+    with_ccy = attach_account_version(daily, accounts, "on_date", ["currency_rk", *keep])
     with_rate = attach_rate(with_ccy, rates, "on_date")
     return with_rate.select(
         "on_date", "account_rk",
         "credit_amount", to_rub(F.col("credit_amount"), F.col("rate")).alias("credit_amount_rub"),
-        "debet_amount", to_rub(F.col("debet_amount"), F.col("rate")).alias("debet_amount_rub"))
+        "debet_amount", to_rub(F.col("debet_amount"), F.col("rate")).alias("debet_amount_rub"), *keep)
 
 
 def legs_with_currency(postings: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import lit_date
+from ledgerkit.sources.audit import CALC_MESSAGE_PREFIX
 
-# Message prefix of a mart run naming the day it computes ("Calculation for date").
-CALC_MESSAGE_PREFIX = "Расчет за дату "
 _CALC_DATE = CALC_MESSAGE_PREFIX + r"(\d{4}-\d{2}-\d{2})"
 
 

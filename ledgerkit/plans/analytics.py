@@ -10,17 +10,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.dates import lit_date, month_sequence, year_months
+from ledgerkit.functions.dates import lit_date, month_sequence
 from ledgerkit.functions.money import sum_amount, sum_rub, to_rub
 from ledgerkit.operators import report, temporal
 from ledgerkit.operators.balances import account_day_grid
 from ledgerkit.operators.postings import (attach_account_version, attach_rate, debit_in_rub,
                                           legs_in_rub, legs_with_currency, posting_legs, posting_sides)
-from ledgerkit.plans.common import (SEED_DAY, YEAR, YEAR_FIRST, YEAR_LAST, Inputs, materialize,
-                                    turnover_mart, year_marts)
+from ledgerkit.plans.common import (MONTHS, REPORT_DAYS, SEED_DAY, YEAR_FIRST, YEAR_LAST, Inputs,
+                                    turnover_mart, year_marts, year_periods)
 from ledgerkit.schemas import ACTIVE, AMOUNT, PASSIVE, RUB
 
-MONTHS = year_months(YEAR)
 ACCOUNT_COLUMNS = ("account_rk", "data_actual_date", "data_actual_end_date", "account_number", "char_type",
                    "currency_rk", "currency_code")
 SNAPSHOT_DAY = dt.date(2018, 6, 30)
@@ -57,7 +56,7 @@ def monthly_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_ledger_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rouble turnover per ledger account of the account's version that day."""
     inp = Inputs(spark, data_dir)
-    t = attach_account_version(turnover_mart(inp), inp.accounts, "on_date", ["account_number"])
+    t = turnover_mart(inp, keep=["account_number"])
     return t.groupBy("on_date", report.ledger_of("account_number").alias("ledger_account")).agg(
         F.count(F.lit(1)).alias("accounts"),
         sum_rub("debet_amount_rub").alias("debet_amount_rub"),
@@ -86,12 +85,13 @@ def top_accounts_by_turnover(spark: SparkSession, data_dir: str, top: int = 10)
 
 def negative_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose closing balance went below zero during the year."""
-    _, b = year_marts(Inputs(spark, data_dir))
-    b = b.where(F.col("on_date") >= lit_date(YEAR_FIRST))
+    _, b = year_periods(Inputs(spark, data_dir))
+    b = b.where(F.col("valid_from") >= lit_date(YEAR_FIRST))
     neg = F.col("balance_out") < 0
+    days = F.datediff("valid_to", "valid_from") + 1
     agg = b.groupBy("account_rk").agg(
-        F.min(F.when(neg, F.col("on_date"))).alias("first_negative"),
-        F.count(F.when(neg, F.lit(1))).alias("negative_days"),
+        F.min(F.when(neg, F.col("valid_from"))).alias("first_negative"),
+        F.coalesce(F.sum(F.when(neg, days)), F.lit(0)).cast("long").alias("negative_days"),
         F.min("balance_out").alias("min_balance"),
         F.min("balance_out_rub").alias("min_balance_rub"))
     return agg.where(F.col("negative_days") > 0)
@@ -162,15 +162,11 @@ def currency_position(spark: SparkSession, data_dir: str) -> DataFrame:
         sum_rub("balance_out_rub").alias("balance_out_rub"))
 
 
-def _month_end_rows(b: DataFrame) -> DataFrame:
-    return b.where((F.col("on_date") >= lit_date(YEAR_FIRST)) & (F.col("on_date") == F.last_day("on_date")))
-
-
 def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end balances revalued at the day's rate against their accumulated rouble value."""
     inp = Inputs(spark, data_dir)
-    _, b = year_marts(inp)
-    rows = attach_account_version(_month_end_rows(b), inp.accounts, "on_date", ["currency_rk"])
+    _, b = year_marts(inp, REPORT_DAYS[1:])
+    rows = attach_account_version(b, inp.accounts, "on_date", ["currency_rk"])
     rows = attach_rate(rows, inp.rates, "on_date")
     revalued = to_rub(F.col("balance_out"), F.col("rate"))
     out = rows.select("on_date", "account_rk", "balance_out", "balance_out_rub",
@@ -182,8 +178,8 @@ def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's closing balance on each month end, with its ledger and side."""
     inp = Inputs(spark, data_dir)
-    _, b = year_marts(inp)
-    rows = attach_account_version(_month_end_rows(b), inp.accounts, "on_date", ["account_number", "char_type"])
+    _, b = year_marts(inp, REPORT_DAYS[1:])
+    rows = attach_account_version(b, inp.accounts, "on_date", ["account_number", "char_type"])
     return rows.select("on_date", "account_rk", report.ledger_of("account_number").alias("ledger_account"),
                        F.col("char_type").alias("characteristic"), "balance_out", "balance_out_rub")
 
@@ -253,7 +249,7 @@ def daily_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_balances_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rouble balances on the snapshot day per ledger account and side."""
     inp = Inputs(spark, data_dir)
-    _, b = year_marts(inp)
+    _, b = year_marts(inp, [SNAPSHOT_DAY])
     snap = temporal.snapshot_on(inp.accounts, "account_rk", SNAPSHOT_DAY)
     return report.ledger_balances(snap, b, SNAPSHOT_DAY)
 
@@ -274,7 +270,7 @@ def ledger_chapter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def form101_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form 101 for every month of the year, from the daily marts, without storing it."""
     inp = Inputs(spark, data_dir)
-    t, b = year_marts(inp)
+    t, b = year_marts(inp, REPORT_DAYS)
     return report.form_101(inp.accounts, inp.ledger, b, t, MONTHS)
 
 
@@ -293,7 +289,7 @@ def trial_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For accounts valid all month with one side: closing = opening + signed turnover."""
     inp = Inputs(spark, data_dir)
-    t, b = year_marts(inp)
+    t, b = year_marts(inp, REPORT_DAYS)
     # Validity on the disjoint segments: a month qualifies when its segments
     # cover every day from the day before the month to its end, all with
     # one side. No account-day rows are generated.
@@ -311,7 +307,7 @@ def account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("char_type").isNull(), 1)).alias("null_sides")) \
         .where((F.col("n") == F.dayofmonth(F.last_day("month_start")) + 1) & (F.col("null_sides") == 0)
                & (F.col("side") == F.col("side_max")) & F.col("side").isin(ACTIVE, PASSIVE))
-    bal = b.where(F.col("on_date") == F.last_day("on_date")).select("account_rk", "on_date", "balance_out")
+    bal = b.select("account_rk", "on_date", "balance_out")
     opening = bal.select("account_rk", F.date_add("on_date", 1).alias("month_start"),
                          F.col("balance_out").alias("opening"))
     closing = bal.select("account_rk", F.trunc("on_date", "month").alias("month_start"),

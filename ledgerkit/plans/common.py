@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerkit.operators.balances import account_balances
+from ledgerkit.functions.dates import month_bounds, year_months
+from ledgerkit.operators.balances import account_periods, daily_balances
 from ledgerkit.operators.postings import account_turnover
 from ledgerkit.sources.tables import read_table
 
@@ -17,6 +19,9 @@ SEED_DAY = dt.date(2017, 12, 31)
 YEAR_FIRST = dt.date(2018, 1, 1)
 YEAR_LAST = dt.date(2018, 12, 31)
 YEAR = 2018
+MONTHS = year_months(YEAR)
+# The seed day and the last day of each month: what monthly reports read of the balances.
+REPORT_DAYS = [SEED_DAY, *[month_bounds(m)[1] for m in MONTHS]]
 
 
 @dataclass
@@ -62,8 +67,9 @@ class Inputs:
         return self.table("etl_log")
 
 
-def turnover_mart(inp: Inputs, first: dt.date = YEAR_FIRST, last: dt.date = YEAR_LAST) -> DataFrame:
-    return account_turnover(inp.postings, inp.accounts, inp.rates, first, last)
+def turnover_mart(inp: Inputs, first: dt.date = YEAR_FIRST, last: dt.date = YEAR_LAST,
+                  keep: Sequence[str] = ()) -> DataFrame:
+    return account_turnover(inp.postings, inp.accounts, inp.rates, first, last, keep)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -73,8 +79,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def year_marts(inp: Inputs) -> tuple[DataFrame, DataFrame]:
-    """The turnover and balance marts for the reporting year, computed once."""
+def year_periods(inp: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The year's turnover mart and its balances as periods, computed once."""
     turnover = materialize(turnover_mart(inp))
-    balances = account_balances(inp.accounts, turnover, inp.balances, inp.rates, SEED_DAY, YEAR_LAST)
-    return turnover, balances
+    return turnover, materialize(account_periods(inp.accounts, turnover, inp.balances, inp.rates, SEED_DAY, YEAR_LAST))
+
+
+def year_marts(inp: Inputs, days: Sequence[dt.date] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The turnover and balance marts for the reporting year, computed once; with
+    ``days``, the balances of those days alone."""
+    turnover, periods = year_periods(inp)
+    return turnover, daily_balances(periods, days)

@@ -54,6 +54,11 @@ DETAIL_SCHEMAS = {
                             ("start_date", T.DateType()), ("end_date", T.DateType())],
 }
 
+# The marts.
+TURNOVER_TABLE = "dm_account_turnover_f"
+BALANCE_TABLE = "dm_account_balance_f"
+F101_TABLE = "dm_f101_round_f"
+
 TURNOVER_COLUMNS = ("on_date", "account_rk", "credit_amount", "credit_amount_rub",
                     "debet_amount", "debet_amount_rub")
 BALANCE_COLUMNS = ("on_date", "account_rk", "balance_out", "balance_out_rub")

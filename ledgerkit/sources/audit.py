@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ LOG_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()), T.StructField("message", T.StringType()),
     T.StructField("row_count", T.LongType()), T.StructField("seq", T.IntegerType())])
 
+# Message prefix of a mart run naming the day it computes ("Calculation for date").
+CALC_MESSAGE_PREFIX = "Расчет за дату "
+
 # Longest error text kept in the log: loads keep 500 characters, marts 200.
 LOAD_MESSAGE_LIMIT = 500
 MART_MESSAGE_LIMIT = 200
@@ -45,8 +49,8 @@ class RunLog:
         self.spark = spark
         self.path = path
 
-    def _append(self, row: tuple) -> None:
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def _append(self, *rows: tuple) -> None:
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     @contextmanager
     def step(self, dag_id: str, message: str, limit: int = MART_MESSAGE_LIMIT, error_prefix: str = ""):
@@ -68,6 +72,23 @@ class RunLog:
         self._append((run_id, dag_id, start, end, "Success", result.message or message,
                       result.row_count, 1))
 
+    @contextmanager
+    def days(self, dag_id: str, days: Sequence[dt.date], limit: int = MART_MESSAGE_LIMIT):
+        """Log a run of its own for each day that a step computes: Running rows now, and
+        Success or Error at the end. The step fills in the rows stored by day; a day
+        that isn't named got none."""
+        start = now()
+        ids = {day: uuid.uuid4().hex for day in days}
+        text = {day: f"{CALC_MESSAGE_PREFIX}{day.isoformat()}" for day in days}
+        self._append(*[(ids[d], dag_id, start, None, "Running", text[d], None, 0) for d in days])
+        counts: dict[dt.date, int] = {}
+        try:
+            yield counts
+        except Exception as exc:
+            self._append(*[(ids[d], dag_id, start, now(), "Error", str(exc)[:limit], None, 1) for d in days])
+            raise
+        self._append(*[(ids[d], dag_id, start, now(), "Success", text[d], counts.get(d, 0), 1) for d in days])
+
     def read(self) -> DataFrame:
         """The log: the latest event of every run id."""
         events = self.spark.read.schema(LOG_SCHEMA).parquet(self.path)

@@ -1,26 +1,63 @@
 """The warehouse: Parquet tables under one root, written the Spark way.
 
 Layers follow the bank's layout: ``ds`` detail tables, ``dm`` marts and
-``logs`` the run log. Marts are partitioned by date. Writes never read the
-path they overwrite in the same plan: inputs that come from the target are
-checkpointed to the shared folder first.
+``logs`` the run log. No write touches rows that a reader may be using: a
+table replaced as a whole gets a new version folder, and new dates of a mart go
+to a folder of their own. A small pointer file per layer says which folder holds
+the current rows of each date; writing its next version makes all new dates, of
+several marts too, visible at once.
 
-Assumes one writer per table at a time, as a scheduled batch job has.
+Assumes one writer per layer at a time, as a scheduled batch job has.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import json
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerkit.functions.dates import lit_date
+from ledgerkit.functions.dates import day_range, lit_date
 from ledgerkit.session import storage_path
 
+POINTERS = "_current"
+
+
+@dataclass(frozen=True)
+class NewDates:
+    """Rows written for some dates of a table and not yet visible to its readers."""
+
+    table: str
+    date_col: str
+    run: str
+    dates: tuple[dt.date, ...]
+    schema: T.StructType
+    rows: int
+
+
+def spans(dates: Iterable[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """Runs of consecutive days as (first, last)."""
+    out: list[tuple[dt.date, dt.date]] = []
+    for day in sorted(set(dates)):
+        if out and day - out[-1][1] == dt.timedelta(days=1):
+            out[-1] = out[-1][0], day
+        else:
+            out.append((day, day))
+    return out
+
+
+def within(date_col: str, dates: Iterable[dt.date]) -> Column:
+    """The column's date is one of ``dates``, as a few ranges that reach the scan."""
+    return reduce(or_, [F.col(date_col).between(lit_date(a), lit_date(b)) for a, b in spans(dates)], F.lit(False))
+
 
 class Warehouse:
     """Table locations below a root folder on shared storage."""
@@ -32,10 +69,6 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def catalog_name(self, layer: str, table: str) -> str:
-        digest = hashlib.sha1(self.path(layer, table).encode()).hexdigest()[:12]
-        return f"lk_{layer}_{table}_{digest}"
-
     def versions(self, layer: str, table: str) -> list[int]:
         """Complete versions of a table that is replaced as a whole, oldest first."""
         fs, path = storage_path(self.spark, self.path(layer, table))
@@ -52,73 +85,87 @@ class Warehouse:
         return self.path(layer, table) + (f"/v{found[-1]:08d}" if found else "")
 
     def exists(self, layer: str, table: str) -> bool:
-        """Whether the table has been stored; any other trouble in reading it is raised there."""
-        fs, path = storage_path(self.spark, self.path(layer, table))
-        return bool(self.versions(layer, table)) or fs.exists(path) and any(
-            "=" in f.getPath().getName() for f in fs.listStatus(path))
-
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(layer, table))
-
-    def partitioned_table(self, layer: str, table: str, schema_of: DataFrame, date_col: str) -> str:
-        """Register (once) a catalog table over a date-partitioned location."""
-        name = self.catalog_name(layer, table)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_of.schema.fields
-                         if f.name != date_col)
-        date_type = schema_of.schema[date_col].dataType.simpleString()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, `{date_col}` {date_type}) "
-                       f"USING parquet PARTITIONED BY (`{date_col}`) "
-                       f"LOCATION '{self.path(layer, table)}'")
-        return name
-
-
-def count_while_writing(df: DataFrame, name: str = "rows", date_col: str | None = None
-                        ) -> tuple[DataFrame, Observation]:
-    """Attach an observation that counts the rows as they are written (and,
-    for a date-partitioned write, collects the set of dates written)."""
+        """Whether the table has been stored."""
+        return table in self.pointers(layer)["tables"] or bool(self.versions(layer, table))
+
+    def read(self, layer: str, table: str, new: NewDates | None = None) -> DataFrame:
+        """The table's current rows; ``new`` dates count as if they were published."""
+        stored = self.pointers(layer)["tables"].get(table)
+        if stored is None and new is None:
+            return self.spark.read.parquet(self.location(layer, table))
+        runs = {} if stored is None else {dt.date.fromisoformat(d): run for d, run in stored["runs"].items()}
+        schema, date_col = (new.schema, new.date_col) if new else (T.StructType.fromJson(stored["schema"]), stored["date_col"])
+        runs |= {d: new.run for d in new.dates} if new else {}
+        by_run: dict[str, list[dt.date]] = {}
+        for day, run in runs.items():
+            by_run.setdefault(run, []).append(day)
+        path = self.path(layer, table)
+        rows = (self.spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())]))
+                .option("basePath", path).parquet(*[f"{path}/run={run}" for run in by_run]))
+        current = reduce(or_, [(F.col("run") == run) & within(date_col, days) for run, days in by_run.items()])
+        return rows.where(current).select(*schema.names)
+
+    def pointers(self, layer: str) -> dict:
+        """The layer's latest pointer file: per table the run of each date, and the marks of its writers."""
+        fs, folder = storage_path(self.spark, self.path(layer, POINTERS))
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        latest = max((n for n in names if re.fullmatch(r"v\d{8}\.json", n)), default=None)
+        if latest is None:
+            return {"version": 0, "tables": {}, "marks": {}}
+        stream = fs.open(storage_path(self.spark, f"{folder.toString()}/{latest}")[1])
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def publish(self, layer: str, *new: NewDates, marks: dict[str, int] | None = None) -> None:
+        """Make all ``new`` dates visible at once. ``marks`` are kept with them, for a
+        writer that must know after a restart how far it came."""
+        now = self.pointers(layer)
+        for dates in new:
+            table = now["tables"].setdefault(dates.table, {"runs": {}})
+            table |= {"date_col": dates.date_col, "schema": dates.schema.jsonValue()}
+            table["runs"] |= {d.isoformat(): dates.run for d in dates.dates}
+        now["marks"] |= marks or {}
+        now["version"] += 1
+        folder = self.path(layer, POINTERS)
+        fs, draft = storage_path(self.spark, f"{folder}/{uuid.uuid4().hex}.draft")
+        out = fs.create(draft)
+        out.write(json.dumps(now).encode())
+        out.close()
+        final = storage_path(self.spark, f"{folder}/v{now['version']:08d}.json")[1]
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another writer published {final.toString()} first")
+
+
+def count_while_writing(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
+    """Attach an observation that counts the rows as they are written."""
     obs = Observation(name)
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    if date_col:
-        metrics.append(F.collect_set(F.col(date_col)).alias("dates"))
-    return df.observe(obs, *metrics), obs
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def stage_dates(wh: Warehouse, layer: str, table: str, df: DataFrame, date_col: str, dates: Sequence[dt.date]) -> NewDates:
+    """Write those rows of ``df`` that belong to ``dates`` beside the table, for ``Warehouse.publish``."""
+    rows = df.where(within(date_col, dates))
+    # Rebalance on the date: each date is written by few tasks (few files per
+    # partition), while adaptive execution still splits a date too large for one.
+    ordered = rows.select(*[c for c in df.columns if c != date_col], date_col).hint("rebalance", date_col)
+    observed, obs = count_while_writing(ordered)
+    run = uuid.uuid4().hex
+    observed.write.partitionBy(date_col).parquet(f"{wh.path(layer, table)}/run={run}")
+    return NewDates(table, date_col, run, tuple(dates), ordered.schema, int(obs.get["rows"]))
 
 
 def replace_dates(wh: Warehouse, layer: str, table: str, df: DataFrame, date_col: str,
                   first: dt.date, last: dt.date, only: Sequence[dt.date] | None = None) -> int:
     """Store ``df`` as the rows of the dates [first, last] of a date-partitioned
-    table: those dates are replaced, other dates stay untouched, and a date of
+    table: those dates are replaced together, other dates stay untouched, and a date of
     the range without new rows ends empty. ``only`` narrows the range to the listed
-    dates. Returns the rows written.
-
-    Dynamic partition overwrite replaces the dates present in ``df``; a
-    static partition overwrite with no rows empties each date that came out
-    empty. Rerunning with the same inputs gives the same table.
-    """
-    inside = (F.col(date_col) >= lit_date(first)) & (F.col(date_col) <= lit_date(last))
-    if only is not None:
-        inside &= F.col(date_col).isin(list(only))
-    rows = df.where(inside)
-    # Rebalance on the date: each date is written by few tasks (few files per
-    # partition), while adaptive execution still splits a date too large for one.
-    ordered = rows.select(*[c for c in df.columns if c != date_col], date_col).hint("rebalance", date_col)
-    observed, obs = count_while_writing(ordered, date_col=date_col)
-    # Set on the write itself: a session's own default would replace all dates.
-    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(wh.path(layer, table)))
-    written = int(obs.get["rows"])
-    new_dates = set(obs.get["dates"] or [])
-    # Dates of the range still stored but not rewritten (at most one per day
-    # of the range); none can exist when every day of the range got rows.
-    present = set()
-    wanted = len(set(only)) if only is not None else (last - first).days + 1
-    if len(new_dates) < wanted and wh.exists(layer, table):
-        present = {r[0] for r in wh.read(layer, table).where(inside).select(date_col).distinct().collect()}
-    for day in sorted(present - new_dates):
-        name = wh.partitioned_table(layer, table, ordered, date_col)
-        wh.spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{date_col}` = DATE'{day.isoformat()}') "
-                     f"SELECT {', '.join('NULL' for _ in ordered.columns[:-1])} WHERE false")
-    wh.spark.catalog.refreshByPath(wh.path(layer, table))
-    return written
+    dates. Returns the rows written. ``df`` may read the table itself."""
+    days = [d for d in day_range(first, last) if only is None or d in set(only)]
+    new = stage_dates(wh, layer, table, df, date_col, days)
+    wh.publish(layer, new)
+    return new.rows
 
 
 def overwrite_table(wh: Warehouse, layer: str, table: str, df: DataFrame) -> int:
@@ -133,19 +180,3 @@ def overwrite_table(wh: Warehouse, layer: str, table: str, df: DataFrame) -> int
     (observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
      .parquet(f"{wh.path(layer, table)}/v{max(taken, default=0) + 1:08d}"))
     return int(obs.get["rows"])
-
-
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge ``batch`` into ``target`` on ``keys``: new keys are inserted; a
-    matched key takes the batch's value for every column the batch has, NULL
-    included; columns the batch lacks keep the stored value (NULL for new
-    keys). The batch must hold one row per key (check it with ``key_conflicts``)."""
-    keys = list(keys)
-    b_cols = [c for c in batch.columns if c not in keys]
-    kept = [c for c in target.columns if c not in keys and c not in b_cols]
-    t = target.alias("t")
-    b = batch.alias("b")
-    merged = b.join(t.select(*keys, *kept).alias("t"), on=keys, how="left") \
-        .select(*keys, *[F.col(f"b.{c}") for c in b_cols], *[F.col(f"t.{c}") for c in kept])
-    untouched = target.join(batch.select(*keys), on=keys, how="left_anti")
-    return untouched.unionByName(merged.select(*target.columns))

@@ -2,7 +2,7 @@
 
 Each job reads its input as a file stream, keeps its progress and state in
 a checkpoint folder (so a restart neither loses nor repeats input), and
-writes every micro-batch idempotently: a batch's rows are stored under its
-batch id, so a replayed batch overwrites itself. The current view of a
-result is the latest stored row per key.
+writes every micro-batch so that a replay changes nothing: its rows are stored
+under its batch id and overwrite themselves, or a mart remembers the last
+batch merged into it.
 """

@@ -6,70 +6,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import lit_date
-from ledgerkit.functions.money import sum_amount, to_rub
+from ledgerkit.functions.money import sum_amount
 from ledgerkit.operators.checks import POSTING_COLUMNS, quality_from_groups
-from ledgerkit.operators.postings import attach_account_version, attach_rate
+from ledgerkit.operators.postings import posting_sides, turnover_in_rub
 from ledgerkit.operators.runlog import run_alerts
-from ledgerkit.schemas import AMOUNT, DETAIL_TABLES, TURNOVER_COLUMNS
+from ledgerkit.schemas import DETAIL_TABLES, TURNOVER_COLUMNS, TURNOVER_TABLE
 from ledgerkit.streaming.common import batch_writer, file_stream, latest_per_key, run_to_end
 from ledgerkit.sources import extracts as ex
-from ledgerkit.sources.store import Warehouse
+from ledgerkit.sources.store import Warehouse, stage_dates, within
+from ledgerkit.sources.tables import measured
 
 
 def turnover_stream(spark: SparkSession, postings_path: str, accounts: DataFrame, rates: DataFrame,
                     first, last, root: str) -> DataFrame:
-    """Keep the daily turnover mart current from a stream of postings.
+    """Keep the stored daily turnover mart current from a stream of postings.
 
-    The stream's state holds each (day, account)'s credit and debit sums;
-    each micro-batch emits only the keys it changed (a late posting revises
-    its own day), converts them to roubles with the static version and
-    rate lookups, and stores them by batch id. Returns the current mart.
+    Each micro-batch is summed per day and account and added to the stored rows of its
+    days; only those days are written anew, so a late posting changes its own day alone.
+    The mart itself is the stream's state. The batch's number is published in one
+    step with its rows: a batch replayed after a stop is seen to be there and left out.
+    Returns the mart.
     """
     schema = spark.read.parquet(postings_path).schema
     postings = file_stream(spark, postings_path, schema) \
         .where((F.col("oper_date") >= lit_date(first)) & (F.col("oper_date") <= lit_date(last)))
-    legs = postings.select(F.col("oper_date").alias("on_date"), F.inline(F.array(
-        F.struct(F.col("credit_account_rk").alias("account_rk"), F.col("credit_amount").alias("credit"),
-                 F.lit(None).cast(AMOUNT).alias("debit")),
-        F.struct(F.col("debet_account_rk").alias("account_rk"), F.lit(None).cast(AMOUNT).alias("credit"),
-                 F.col("debet_amount").alias("debit"))))).where(F.col("account_rk").isNotNull())
-    sums = legs.groupBy("on_date", "account_rk").agg(sum_amount("credit").alias("credit_amount"),
-                                                     sum_amount("debit").alias("debet_amount"))
-    store = f"{root}/dm/dm_account_turnover_f_updates"
-    write = batch_writer(store)
+    wh = Warehouse(spark, root)
+    mark = f"{TURNOVER_TABLE}_batch"
 
     def to_mart(batch: DataFrame, batch_id: int) -> None:
-        with_rate = attach_rate(attach_account_version(batch, accounts, "on_date", ["currency_rk"]), rates, "on_date")
-        rows = with_rate.select("on_date", "account_rk", "credit_amount",
-                                to_rub(F.col("credit_amount"), F.col("rate")).alias("credit_amount_rub"),
-                                "debet_amount", to_rub(F.col("debet_amount"), F.col("rate")).alias("debet_amount_rub"))
-        write(rows, batch_id)
-
-    q = sums.writeStream.outputMode("update").foreachBatch(to_mart) \
+        if wh.pointers("dm")["marks"].get(mark, -1) >= batch_id:
+            return
+        sums = measured(posting_sides(batch), "batch_sides")
+        days = [r[0] for r in sums.select("on_date").distinct().collect()]  # at most the days of the range
+        if wh.exists("dm", TURNOVER_TABLE):
+            stored = wh.read("dm", TURNOVER_TABLE).where(within("on_date", days)).select(sums.columns)
+            sums = sums.unionByName(stored).groupBy("on_date", "account_rk").agg(
+                sum_amount("credit_amount").alias("credit_amount"), sum_amount("debet_amount").alias("debet_amount"))
+        rows = turnover_in_rub(sums, accounts, rates).select(*TURNOVER_COLUMNS)
+        wh.publish("dm", stage_dates(wh, "dm", TURNOVER_TABLE, rows, "on_date", days), marks={mark: batch_id})
+
+    q = postings.writeStream.foreachBatch(to_mart) \
         .option("checkpointLocation", f"{root}/checkpoints/turnover").trigger(availableNow=True).start()
     run_to_end(q)
-    return latest_per_key(spark, store, ["on_date", "account_rk"]).select(*TURNOVER_COLUMNS)
+    return wh.read("dm", TURNOVER_TABLE).select(*TURNOVER_COLUMNS)
 
 
 def posting_quality_stream(spark: SparkSession, postings_path: str, root: str) -> DataFrame:
     """Monthly posting quality counts kept current from a stream of postings.
 
-    The stream counts copies per group of identical rows (state per group);
-    each batch stores the groups it changed; the monthly view rolls the
-    current groups up, so repeats count rows beyond the first seen.
+    Each micro-batch stores how often each of its rows occurs; the monthly view adds
+    the batches up, so a row counts as repeated wherever its copies arrived. The
+    stream itself keeps no state.
     """
     schema = spark.read.parquet(postings_path).schema
-    groups = file_stream(spark, postings_path, schema).groupBy(*POSTING_COLUMNS) \
-        .agg(F.count(F.lit(1)).alias("n"))
     store = f"{root}/quality/posting_groups"
-    # Groups are keyed by all five columns, NULLs included: hash them to one key.
-    key = F.sha2(F.to_json(F.struct(*POSTING_COLUMNS)), 256)
     write = batch_writer(store)
-    q = groups.writeStream.outputMode("update") \
-        .foreachBatch(lambda b, i: write(b.withColumn("group_key", key), i)) \
+    q = file_stream(spark, postings_path, schema).writeStream \
+        .foreachBatch(lambda batch, i: write(batch.groupBy(*POSTING_COLUMNS).agg(F.count("*").alias("n")), i)) \
         .option("checkpointLocation", f"{root}/checkpoints/quality").trigger(availableNow=True).start()
     run_to_end(q)
-    return quality_from_groups(latest_per_key(spark, store, ["group_key"]))
+    return quality_from_groups(spark.read.parquet(store).groupBy(*POSTING_COLUMNS).agg(F.sum("n").alias("n")))
 
 
 def run_log_alert_stream(spark: SparkSession, log_path: str, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerkit.functions.dates import year_months
 from ledgerkit.operators import report
-from ledgerkit.operators.balances import account_balances
+from ledgerkit.operators.balances import account_periods, daily_balances
 from ledgerkit.operators.postings import account_turnover
 from tests.helpers import D, d, write_tables
 
@@ -50,8 +50,8 @@ def ledger(spark, tmp_path_factory):
 
     turnover = account_turnover(read("ft_posting_f"), read("md_account_d"), read("md_exchange_rate_d"),
                                 d("2018-01-01"), d("2018-01-31"))
-    balances = account_balances(read("md_account_d"), turnover, read("ft_balance_f"), read("md_exchange_rate_d"),
-                                d("2017-12-31"), d("2018-01-31"))
+    balances = daily_balances(account_periods(read("md_account_d"), turnover, read("ft_balance_f"), read("md_exchange_rate_d"),
+                                d("2017-12-31"), d("2018-01-31")))
     f101 = report.form_101(read("md_account_d"), read("md_ledger_account_s"), balances, turnover,
                            [dt.date(2018, 1, 1)])
     return turnover, balances, f101

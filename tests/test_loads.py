@@ -10,7 +10,8 @@ from ledgerkit.plans.loads import table_after_loads
 from ledgerkit.session import new_run_dir
 from ledgerkit.sources import extracts as ex
 from ledgerkit.sources.audit import RunLog
-from ledgerkit.sources.store import Warehouse, upsert
+from ledgerkit.sources.store import Warehouse
+from ledgerkit.schemas import struct_of
 from tests.helpers import d
 from tests.test_cleaning import lines_df
 
@@ -58,11 +59,13 @@ def test_postings_full_refresh_keeps_last_good_file(spark):
     assert [(r.oper_date, float(r.credit_amount)) for r in rows] == [(d("2018-01-02"), 5.5), (d("2018-01-03"), 7.0)]
 
 
-def test_upsert_function(spark):
-    target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "k int, v string, w string")
-    batch = spark.createDataFrame([(1, None), (3, "c")], "k int, v string")
-    got = sorted(tuple(r) for r in upsert(target, batch, ["k"]).collect())
-    assert got == [(1, None, "x"), (2, "b", "y"), (3, "c", None)]
+def test_upsert_keeps_what_a_file_lacks(spark):
+    day = d("2018-01-01")
+    target = spark.createDataFrame([(day, None, 1, "a", "x", 5, "643"), (day, None, 2, "b", "y", 6, "840")], struct_of("md_account_d"))
+    lines = lines_df(spark, [("inbox/md_account_d_1.csv", T1, [b"DATA_ACTUAL_DATE;ACCOUNT_RK;ACCOUNT_NUMBER;CHAR_TYPE",
+                                                               b"2018-01-01;1;NULL;z", b"2018-01-01;3;c;"])])
+    got = table_after_loads(lines, "md_account_d", target=target).select("account_rk", "account_number", "char_type", "currency_code")
+    assert sorted(map(tuple, got.collect())) == [(1, None, "z", "643"), (2, "b", "y", "840"), (3, "c", None, None)]
 
 
 def test_loading_twice_changes_nothing(spark):

@@ -177,7 +177,8 @@ def test_extract_stream_equals_batch_load(spark, small_dir):
 
 
 def test_dense_and_change_point_roll_forward_agree(spark, small_dir):
-    from ledgerkit.operators.balances import account_day_grid, roll_forward, roll_forward_by_account, seed_balances
+    from ledgerkit.operators.balances import account_day_grid, roll_forward_by_account, seed_balances
+    from tests.helpers import roll_forward
     inp = Inputs(spark, small_dir)
     turnover = turnover_mart(inp)
     seed = seed_balances(inp.balances, inp.rates, SEED_DAY)
