@@ -20,7 +20,7 @@ from ledgerkit.functions.dates import lit_date, month_bounds
 from ledgerkit.functions.money import sum_rub
 from ledgerkit.functions.text import strip_ws
 from ledgerkit.operators.temporal import LEDGER_INTERVAL, versions_by_month
-from ledgerkit.schemas import F101_COLUMNS, ROUBLE_CODES, RUB
+from ledgerkit.schemas import F101_COLUMNS, F101_MEASURES, ROUBLE_CODES, RUB
 from ledgerkit.sources.tables import measured
 
 
@@ -58,12 +58,12 @@ def monthly_population(accounts: DataFrame, months: Sequence[dt.date]) -> DataFr
 
 
 def monthly_chapters(ledger: DataFrame, months: Sequence[dt.date]) -> DataFrame:
-    """Per month and ledger account: chapter and name of the directory row
+    """Per month and ledger account: chapter, section and name of the directory row
     overlapping the month with the latest start."""
     first, last = months[0], month_bounds(months[-1])[1]
-    cols = ledger.select("ledger_account", "chapter", "ledger_account_name", *LEDGER_INTERVAL)
+    cols = ledger.select("ledger_account", "chapter", "section_number", "ledger_account_name", *LEDGER_INTERVAL)
     return versions_by_month(cols, "ledger_account", first, last, *LEDGER_INTERVAL) \
-        .select("month_start", "ledger_account", "chapter", "ledger_account_name")
+        .select("month_start", "ledger_account", "chapter", "section_number", "ledger_account_name")
 
 
 def monthly_account_figures(balance_mart: DataFrame, turnover_mart: DataFrame,
@@ -112,13 +112,34 @@ def form_101(accounts: DataFrame, ledger: DataFrame, balance_mart: DataFrame,
     sums = rows.groupBy("month_start", "ledger_account", "characteristic").agg(
         *_split("balance_in", "b_in"), *_split("turn_deb", "t_deb"),
         *_split("turn_cre", "t_cre"), *_split("balance_out", "b_out"))
-    chapters = measured(monthly_chapters(ledger, months).drop("ledger_account_name"), "chapters")
+    chapters = measured(monthly_chapters(ledger, months).drop("section_number", "ledger_account_name"), "chapters")
     out = sums.join(chapters, on=["month_start", "ledger_account"], how="left")
     return out.select(F.col("month_start").alias("from_date"),
                       F.last_day("month_start").alias("to_date"),
                       *[c for c in F101_COLUMNS if c not in ("from_date", "to_date")])
 
 
+def subtotals(rows: DataFrame, ledger: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """Sums of the months' Form 101 rows by chapter, section and first-order ledger account.
+
+    One row per month, level ('chapter', 'section' or 'ledger1') and group; every level
+    also groups by side, and a column that a level doesn't group by is NULL. All levels
+    come from one grouping over sets of columns. Its grouping id, not the NULLs, tells the
+    levels apart: a ledger account missing from the directory has a NULL chapter of its own.
+    """
+    sections = monthly_chapters(ledger, months).select(F.col("month_start").alias("from_date"), "ledger_account", "section_number")
+    placed = rows.join(sections, ["from_date", "ledger_account"], "left") \
+        .withColumn("ledger1_account", F.left("ledger_account", F.lit(3)))
+    month, chapter, side, section, first_order = (F.col(c) for c in (
+        "from_date", "chapter", "characteristic", "section_number", "ledger1_account"))
+    level = F.element_at(F.array(F.lit("ledger1"), F.lit("section"), F.lit("chapter")), F.bit_count(F.grouping_id()) + 1)
+    sums = placed.groupingSets([[month, chapter, side], [month, chapter, side, section], [month, chapter, side, section, first_order]],
+                               month, chapter, side, section, first_order).agg(
+        level.alias("level"), F.count("ledger_account").alias("ledger_accounts"), *[sum_rub(m).alias(m) for m in F101_MEASURES])
+    return sums.select("from_date", "level", "chapter", "section_number", "ledger1_account", "characteristic",
+                       "ledger_accounts", *F101_MEASURES)
+
+
 def ledger_turnover(accounts: DataFrame, turnover_mart: DataFrame, months: Sequence[dt.date]) -> DataFrame:
     """Rouble debit and credit turnover per month, ledger account and side."""
     months = sorted(months)

@@ -16,7 +16,7 @@ from ledgerkit.operators import report, temporal
 from ledgerkit.operators.balances import account_day_grid
 from ledgerkit.operators.postings import (attach_account_version, attach_rate, debit_in_rub,
                                           legs_in_rub, legs_with_currency, posting_legs, posting_sides)
-from ledgerkit.plans.common import (MONTHS, REPORT_DAYS, SEED_DAY, YEAR_FIRST, YEAR_LAST, Inputs,
+from ledgerkit.plans.common import (MONTHS, REPORT_DAYS, SEED_DAY, YEAR_FIRST, YEAR_LAST, Inputs, materialize,
                                     turnover_mart, year_marts, year_periods)
 from ledgerkit.schemas import ACTIVE, AMOUNT, PASSIVE, RUB
 
@@ -264,7 +264,7 @@ def ledger_chapter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     used = report.monthly_population(inp.accounts, MONTHS).select("month_start", "ledger_account").distinct()
     chapters = report.monthly_chapters(inp.ledger, MONTHS)
-    return used.join(chapters, on=["month_start", "ledger_account"], how="left")
+    return used.join(chapters.drop("section_number"), on=["month_start", "ledger_account"], how="left")
 
 
 def form101_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,6 +274,11 @@ def form101_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.form_101(inp.accounts, inp.ledger, b, t, MONTHS)
 
 
+def form101_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's reports summed by chapter, section and first-order ledger account."""
+    return report.subtotals(materialize(form101_year(spark, data_dir)), Inputs(spark, data_dir).ledger, MONTHS)
+
+
 def trial_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly Form 101 rows whose closing differs from opening plus signed turnover."""
     f = form101_year(spark, data_dir).where(F.col("characteristic").isin(ACTIVE, PASSIVE))

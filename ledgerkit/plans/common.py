@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +67,17 @@ class Inputs:
         return self.table("etl_log")
 
 
+@dataclass
+class StoredInputs(Inputs):
+    """Detail tables read from the given folders, so that later loads don't change what
+    a run reads; tables not listed come from ``data_dir``."""
+
+    folders: dict[str, str] = field(default_factory=dict)
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.folders[name]) if name in self.folders else super().table(name)
+
+
 def turnover_mart(inp: Inputs, first: dt.date = YEAR_FIRST, last: dt.date = YEAR_LAST,
                   keep: Sequence[str] = ()) -> DataFrame:
     return account_turnover(inp.postings, inp.accounts, inp.rates, first, last, keep)

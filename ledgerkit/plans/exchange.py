@@ -21,8 +21,8 @@ EDITED_SUFFIX = "export/dm_f101_round_f_edited.csv"
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write the report as one text file, the header first. The report has
     one row per ledger account and side, so a single file stays small."""
-    lines = export_lines(report).orderBy(F.col("is_header").desc(), F.col("text"))
-    lines.select("text").coalesce(1).write.mode("overwrite").text(path)
+    lines = export_lines(report).coalesce(1).sortWithinPartitions(F.col("is_header").desc(), F.col("text"))
+    lines.select("text").write.mode("overwrite").text(path)
 
 
 def export_f101_csv(spark: SparkSession, data_dir: str) -> DataFrame:

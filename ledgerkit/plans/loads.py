@@ -9,6 +9,7 @@ status and row count, error texts cut to 500 characters.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ledgerkit.schemas import DETAIL_SCHEMAS, DETAIL_TABLES, TABLE_KEYS
 from ledgerkit.session import new_run_dir
 from ledgerkit.sources import extracts as ex
 from ledgerkit.sources.audit import LOAD_MESSAGE_LIMIT, LOG_SCHEMA, RunLog, now
+from ledgerkit.sources.files import read_large_file
 from ledgerkit.sources.store import Warehouse, overwrite_table
 
 
@@ -108,47 +110,89 @@ def _log_files(log: RunLog, files: DataFrame, started: dt.datetime, message: Col
         .coalesce(1).write.mode("append").parquet(log.path)
 
 
-def load_extracts(spark: SparkSession, lines: DataFrame, wh: Warehouse, tables=DETAIL_TABLES) -> DataFrame:
-    """Load every received extract into its detail table; one status row per file.
+# What a file's cause means, for the log.
+CAUSES = {"field_count": "a line has more or fewer fields than the header", "null_key": "a key column is empty",
+          "key_conflict": "one key has different rows"}
+
+
+def load_with_causes(spark: SparkSession, lines: DataFrame, wh: Warehouse, tables=DETAIL_TABLES) -> tuple[DataFrame, list[Exception]]:
+    """Load every received extract into its detail table; one row per file, and the
+    errors of the tables that couldn't be stored.
 
-    Each file is logged as running before any work on it, and with its outcome once
-    its table is stored. A table that can't be stored doesn't stop the others: its
-    files are logged with the cause, and the error is raised after the last table."""
+    A row has file_name, target_table, status, row_count (of a loaded file), cause
+    ('field_count', 'null_key', 'key_conflict' or 'write_failed' of a failed one) and
+    line_no, the first faulty line where one line shows the fault. Each file is logged
+    as running before any work on it, and with its outcome once its table is stored. A
+    table that can't be stored doesn't stop the others."""
     log = RunLog(spark, wh.path("logs", "etl_log"))
     started = now()
     name = F.col("file_name")
     files = ex.received_files(lines).where(F.col("table").isin(*tables)).select(
         "file_name", F.col("table").alias("target_table"), F.lit("Running").alias("status"), F.lit(None).alias("row_count"))
     _log_files(log, files, started, F.concat(F.lit("Файл принят: "), name), 0)
-
-    def log_failure(of: DataFrame, error: Exception) -> None:
-        _log_files(log, of.withColumn("status", F.lit("Error")).withColumn("row_count", F.lit(None)), started,
-                   F.concat(name, F.lit(f": {error}")), 1)
-
     try:
         # Parse and clean every file once; all table loads reuse the result.
         parsed = materialize(ex.detail_lines(lines).drop("line"))
         cleaned = materialize(ex.clean_lines(lines, parsed))
         status = materialize(ex.file_status(lines, cleaned, parsed))
     except Exception as error:
-        log_failure(files, error)
+        _log_files(log, files.withColumn("status", F.lit("Error")), started, F.concat(name, F.lit(f": {error}")), 1)
         raise
-    outcome = F.when(F.col("status") == "Success", F.concat(name, F.lit(": строк "), F.col("row_count").cast("string"))) \
-        .otherwise(F.concat(name, F.lit(": "), F.col("cause")))
-    failures = []
+    meaning = F.create_map(*[F.lit(x) for pair in CAUSES.items() for x in pair])[F.col("cause")]
+    at_line = F.when(F.col("line_no").isNotNull(), F.format_string(" (line %d)", "line_no")).otherwise("")
+    results, errors = [], []
     for table in tables:
-        of_table = status.where(F.col("target_table") == table)
+        result = status.where(F.col("target_table") == table)
+        outcome = F.when(F.col("status") == "Success", F.concat(F.lit("строк "), F.col("row_count").cast("string"))) \
+            .otherwise(F.concat(meaning, at_line))
         try:
             overwrite_table(wh, "ds", table, table_after_loads(lines, table, cleaned=cleaned, status=status))
         except Exception as error:
-            log_failure(of_table, error)
-            failures.append(error)
-        else:
-            _log_files(log, of_table, started, outcome, 1)
-    if failures:
-        raise failures[0]
-    return status.where(F.col("target_table").isin(*tables)) \
-        .select("file_name", "target_table", "status", "row_count")
+            errors.append(error)
+            outcome = F.when(F.col("cause") == "write_failed", F.lit(str(error))).otherwise(outcome)
+            result = result.withColumn("status", F.lit("Error")).withColumn("row_count", F.lit(None).cast("long")) \
+                .withColumn("cause", F.coalesce("cause", F.lit("write_failed")))
+        _log_files(log, result, started, F.concat(name, F.lit(": "), outcome), 1)
+        results.append(result.select("file_name", "target_table", "status", "row_count", "cause", "line_no"))
+    return reduce(DataFrame.unionByName, results), errors
+
+
+def load_extracts(spark: SparkSession, lines: DataFrame, wh: Warehouse, tables=DETAIL_TABLES) -> DataFrame:
+    """``load_with_causes``, but a table that can't be stored raises its error after the last table."""
+    status, errors = load_with_causes(spark, lines, wh, tables)
+    if errors:
+        raise errors[0]
+    return status.select("file_name", "target_table", "status", "row_count")
+
+
+def load_large_file(spark: SparkSession, path: str, wh: Warehouse, table: str = "ft_posting_f") -> int:
+    """Replace a detail table without keys by the distinct cleaned rows of one CSV file of any size.
+
+    Spark reads the file in byte ranges, a task each. What depends on the whole file, its
+    encoding and which columns hold whole numbers written as decimals, comes from
+    aggregates over its lines. The table changes once all new rows are written; a line with
+    more or fewer fields than the header fails the load. Lines without any text and
+    lines that repeat the header are no rows. Returns the rows stored."""
+    log = RunLog(spark, wh.path("logs", "etl_log"))
+    with log.step(f"load_{table}", path, limit=LOAD_MESSAGE_LIMIT) as res:
+        res.row_count = overwrite_table(wh, "ds", table, file_rows(spark, path, table))
+    return res.row_count
+
+
+def file_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The distinct cleaned rows of one CSV file, with the columns and types of ``table``."""
+    lines, header, encoding = read_large_file(spark, path)
+    names = [n.strip().lower() for n in header]
+    fields = lines.select(ex.split_fields(ex.decoded(F.col("line"), encoding)).alias("fields"))
+    values = fields.select(F.when(F.size("fields") == len(names), F.col("fields"))
+                           .otherwise(F.raise_error(F.lit(f"{path}: {CAUSES['field_count']}"))).alias("fields"))
+    cells = {name: clean_text(F.col("fields")[k]) for k, name in enumerate(names)}
+    # One row with a flag for each column of the header.
+    restored = values.agg(*[ex.is_whole_as_decimal(v).alias(name) for name, v in cells.items()]).first().asDict()
+    cleaned = {name: ex.clean_value(F.col("fields")[k], F.lit(name), F.lit(bool(restored[name]) and not ex.DATE_NAME.search(name)))
+               for k, name in enumerate(names)}
+    missing = F.lit(None).cast("string")
+    return values.select(*[ex.typed(cleaned.get(name, missing), dtype).alias(name) for name, dtype in DETAIL_SCHEMAS[table]]).distinct()
 
 
 def load_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ passes through the driver.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -56,17 +57,21 @@ def file_encodings(lines: DataFrame) -> DataFrame:
     return per_file.select("file_name", enc.alias("encoding"))
 
 
+def decoded(line: Column, encoding: Column) -> Column:
+    """A line's bytes as text, without a trailing CR."""
+    latin = F.decode(line, "ISO-8859-1")
+    text = F.when(encoding.startswith("utf-8"), F.decode(line, "UTF-8")) \
+        .when(encoding == "cp1251", F.translate(latin, _CP1251_SRC, _CP1251_DST)).otherwise(latin)
+    return F.regexp_replace(text, "\r$", "")
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Lines as text: decoded by their file's encoding, without a leading
     byte-order mark on line 1 or a trailing CR."""
     enc = file_encodings(lines)
-    latin = F.decode(F.col("line"), "ISO-8859-1")
-    text = F.when(F.col("encoding").startswith("utf-8"), F.decode(F.col("line"), "UTF-8")) \
-        .when(F.col("encoding") == "cp1251", F.translate(latin, _CP1251_SRC, _CP1251_DST)) \
-        .otherwise(latin)
+    text = decoded(F.col("line"), F.col("encoding"))
     text = F.when((F.col("line_no") == 1) & (F.col("encoding") == "utf-8-sig"),
                   F.regexp_replace(text, "^﻿", "")).otherwise(text)
-    text = F.regexp_replace(text, "\r$", "")
     return lines.join(enc, "file_name").select("file_name", "received_ts", "line_no", "line", "encoding",
                                                text.alias("text"))
 
@@ -89,8 +94,11 @@ def target_table(file_name: Column) -> Column:
     return out
 
 
+DATE_NAME = re.compile("date|dt")
+
+
 def is_date_name(name: Column) -> Column:
-    return name.contains("date") | name.contains("dt")
+    return name.rlike(DATE_NAME.pattern)
 
 
 def is_code_name(name: Column) -> Column:
@@ -129,13 +137,13 @@ def restore_flags(parsed: DataFrame) -> DataFrame:
     cells = ok.select("file_name", "names", F.posexplode("fields").alias("pos", "raw"))
     cells = cells.select("file_name", "pos", F.col("names")[F.col("pos")].alias("column_name"),
                          clean_text("raw").alias("v")).where(~is_date_name(F.col("column_name")))
-    v = F.col("v")
-    agg = cells.groupBy("file_name", "pos", "column_name").agg(
-        F.bool_and(v.isNull() | v.rlike(NUMBER_PATTERN)).alias("numeric"),
-        F.bool_or(v.isNull() | v.contains(".")).alias("floaty"),
-        F.bool_and(v.isNull() | v.rlike(WHOLE_PATTERN)).alias("whole"))
-    return agg.select("file_name", "pos", "column_name",
-                      (F.col("numeric") & F.col("floaty") & F.col("whole")).alias("restored"))
+    return cells.groupBy("file_name", "pos", "column_name").agg(is_whole_as_decimal(F.col("v")).alias("restored"))
+
+
+def is_whole_as_decimal(v: Column) -> Column:
+    """Aggregate over a column's cleaned values: are they whole numbers, written as decimals or partly NULL?"""
+    return (F.bool_and(v.isNull() | v.rlike(NUMBER_PATTERN)) & F.bool_or(v.isNull() | v.contains("."))
+            & F.bool_and(v.isNull() | v.rlike(WHOLE_PATTERN)))
 
 
 def integer_text(v: Column) -> Column:
@@ -242,32 +250,34 @@ def received_files(lines: DataFrame) -> DataFrame:
 def file_status(lines: DataFrame, cleaned: DataFrame | None = None, parsed: DataFrame | None = None) -> DataFrame:
     """Per detail-table file: 'Success' or 'Error' with its cause, and the distinct cleaned rows.
 
-    A file fails when a data line's field count differs from the header's,
-    a key part is NULL, or a key holds two different cleaned rows.
+    A file fails when a data line's field count differs from the header's ('field_count'),
+    a key part is NULL ('null_key'), or a key holds two different cleaned rows
+    ('key_conflict'). The first of these that applies is the cause; line_no is the first
+    line with it, for the two that a single line shows.
     ``cleaned`` and ``parsed`` may pass ``clean_lines(lines)`` and
     ``detail_lines(lines)`` already computed.
     """
     parsed = parsed if parsed is not None else detail_lines(lines)
     files = received_files(lines)
-    counts_bad = parsed.groupBy("file_name").agg(F.bool_or(~F.col("fields_ok")).alias("bad_count"))
+    counts_bad = parsed.groupBy("file_name").agg(F.min(F.when(~F.col("fields_ok"), F.col("line_no"))).alias("bad_count"))
     cl = cleaned if cleaned is not None else clean_lines(lines, parsed)
     rows = distinct_rows(cl)
     kt, null_key = _key_of(F.col("table"), F.col("names"), F.col("cleaned"))
     keyed = F.col("table") != "ft_posting_f"
     per_key = rows.groupBy("file_name", "table", kt.alias("k")).agg(
-        F.count(F.lit(1)).alias("n"), F.bool_or(null_key).alias("null_key"))
+        F.count(F.lit(1)).alias("n"), F.min(F.when(null_key, F.col("first_line_no"))).alias("null_key"))
     per_file = per_key.groupBy("file_name").agg(
         F.sum("n").alias("distinct_rows"),
-        F.bool_or(keyed & F.col("null_key")).alias("null_key"), F.bool_or(keyed & (F.col("n") > 1)).alias("conflict"))
+        F.min(F.when(keyed, F.col("null_key"))).alias("null_key"), F.bool_or(keyed & (F.col("n") > 1)).alias("conflict"))
     st = files.join(counts_bad, "file_name", "left").join(per_file, "file_name", "left")
-    cause = F.when(F.col("bad_count"), "a line has more or fewer fields than the header") \
-        .when(F.col("null_key"), "a key column is empty").when(F.col("conflict"), "one key has different rows")
+    cause = F.when(F.col("bad_count").isNotNull(), "field_count").when(F.col("null_key").isNotNull(), "null_key") \
+        .when(F.col("conflict"), "key_conflict")
     failed = cause.isNotNull()
     return st.select("file_name", "received_ts", F.col("table").alias("target_table"),
                      F.when(failed, "Error").otherwise("Success").alias("status"),
                      F.when(failed, F.lit(None).cast("long"))
                      .otherwise(F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("long")).alias("row_count"),
-                     cause.alias("cause"))
+                     cause.alias("cause"), F.coalesce("bad_count", "null_key").cast("int").alias("line_no"))
 
 
 def typed(value: Column, data_type) -> Column:
@@ -299,11 +309,13 @@ def apply_upserts(rows: DataFrame, table: str, target: DataFrame | None = None)
 
     Per key, each column takes its value from the latest file that has
     the column (NULL included); a column no file has keeps the stored
-    value, else NULL. One aggregation over all files, no loop.
+    value, else NULL; a column that ``target`` lacks is left out. One
+    aggregation over all files, no loop.
     """
     keys = list(TABLE_KEYS[table])
     schema = DETAIL_SCHEMAS[table]
     if target is not None:
+        schema = [(name, dtype) for name, dtype in schema if name in target.columns]
         base = target.dropDuplicates().select(
             F.struct(F.lit(None).cast("timestamp_ntz").alias("received_ts"),
                      F.lit("").alias("file_name")).alias("_order"),
