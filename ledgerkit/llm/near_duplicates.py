@@ -14,7 +14,8 @@ Documents that meet are verified on their whole sets. In a group of copies each
 first compared with the group's best connected member, not with all others. Only
 pairs that still lie in different components are then compared one by one, so no
 link is lost that could join components. A short sketch of the whole set goes with
-each document and rules out most pairs that merely share a common passage.
+each document and rules out most pairs that merely share a common passage. In long texts
+it is full and rules out nothing, so a second one follows whose width grows with the set.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ from ledgerkit.llm.shingles import distinct_shingles, mix
 MAX_SIZE = 1 << 31
 
 SKETCH = ("s0", "s1", "s2", "s3")
+# Bits of the wide sketch for each shingle, rounded up to a power of two in all.
+BITS_A_SHINGLE = 6
+# Pairs whose sets are held at once while they are verified.
+PAIRS_AT_ONCE = 64
 
 
 def size_bands(percent: int) -> np.ndarray:
@@ -52,15 +57,21 @@ def _segments(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.concatenate((first, [len(owner)])))
 
 
+def _wide_words(n: int) -> int:
+    """64-bit words of the wide sketch of a set of n: a power of two."""
+    return 1 << ((n * BITS_A_SHINGLE - 1) // 64).bit_length()
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit signature (low, high) and a 256-bit parity sketch of each row's set."""
+    """doc_id, n_shingles, a 128-bit signature (low, high), a 256-bit parity sketch and a wide one of each row's set."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()),
-                        *[(c, pa.int64()) for c in SKETCH]])
+                        *[(c, pa.int64()) for c in SKETCH], ("wide", pa.list_(pa.int64()))])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, low, high = (np.zeros(batch.num_rows, t) for t in (np.int64, np.uint64, np.uint64))
             sketch = np.zeros((len(SKETCH), batch.num_rows), np.uint64)
+            wide: list[np.ndarray] = [np.zeros(0, np.int64)] * batch.num_rows
             for begin, owner, hashes in distinct_shingles(batch.column("text"), width):
                 first, count = _segments(owner)
                 if len(first):
@@ -71,11 +82,20 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                     bit, part = np.uint64(1) << (hashes & np.uint64(63)), (hashes >> np.uint64(6)) % np.uint64(len(SKETCH))
                     for k in range(len(SKETCH)):
                         sketch[k, at] = np.bitwise_xor.reduceat(np.where(part == k, bit, np.uint64(0)), first)
+                    words = np.array([_wide_words(k) for k in count.tolist()])
+                    start = np.cumsum(words) - words
+                    flat = np.zeros(words.sum(), np.uint64)
+                    inner = (hashes >> np.uint64(6)).astype(np.int64) & np.repeat(words - 1, count)
+                    np.bitwise_xor.at(flat, np.repeat(start, count) + inner, bit)
+                    for k, row in zip(at.tolist(), np.split(flat.view(np.int64), start[1:]), strict=True):
+                        wide[k] = row
+            offsets = np.concatenate(([0], np.cumsum([len(w) for w in wide]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(low.view(np.int64)),
-                                              pa.array(high.view(np.int64)), *map(pa.array, sketch.view(np.int64))], schema=schema)
+                                              pa.array(high.view(np.int64)), *map(pa.array, sketch.view(np.int64)),
+                                              pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int64), *wide]))], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, n_shingles long, low long, high long, "
-                                                  + ", ".join(f"{c} long" for c in SKETCH))
+                                                  + ", ".join(f"{c} long" for c in SKETCH) + ", wide array<long>")
 
 
 def sketch_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -126,7 +146,7 @@ def verify(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataF
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part.slice(k, PAIRS_AT_ONCE) for part in batches for k in range(0, part.num_rows, PAIRS_AT_ONCE)):
             sides = []
             for side in ("x", "y"):
                 sets: list[np.ndarray] = [np.zeros(0, np.uint64)] * batch.num_rows
@@ -155,6 +175,20 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
                       & ((100 + percent) * apart <= (100 - percent) * (n + m)), F.lit(True))
 
 
+def wide_may_be_similar(a: str, b: str, percent: int) -> Column:
+    """The same by the wide sketches (structs of n and wide). The wider one is folded onto
+    the other; those of sets of similar size are one fold apart at most."""
+    n, x, m, y = (F.col(c) for c in (f"{a}.n", f"{a}.wide", f"{b}.n", f"{b}.wide"))
+    words = F.least(F.size(x), F.size(y))
+
+    def folded(sketch: Column) -> Column:
+        halves = F.zip_with(F.slice(sketch, 1, words), F.slice(sketch, words + 1, words), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(sketch) == words, sketch).when(F.size(sketch) == 2 * words, halves)
+
+    apart = F.aggregate(F.zip_with(folded(x), folded(y), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda p, q: p + q)
+    return F.coalesce((100 + percent) * apart <= (100 - percent) * (n + m), F.lit(True))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -184,6 +218,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                  .join(copied, "doc_id", "left_anti"), "near_met")
     # Rows that share a doc_id have no sketch in common: theirs is null and rules out nothing.
     alone = F.count("*") == 1
+    wide = sets.groupBy("doc_id").agg(F.when(alone, F.first(F.struct(F.col("n_shingles").alias("n"), "wide"))).alias("whole"))
     sketches = sets.groupBy("doc_id").agg(F.when(alone, F.first("n_shingles")).alias("n"),
                                           *[F.when(alone, F.first(c)).alias(c) for c in SKETCH])
     about = stored(met.groupBy("doc_id").agg(F.sum("n").alias("degree")).join(sketches, "doc_id")
@@ -191,15 +226,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     centred = met.select("key", "doc_id").join(about, "doc_id").withColumn("centre", F.max("set").over(by_key))
     first_pairs = stored(centred.where("doc_id != centre.id").where(may_be_similar("set", "centre", percent))
                          .select(F.greatest("doc_id", "centre.id").alias("a"), F.least("doc_id", "centre.id").alias("b"))
-                         .distinct(), "near_pairs")
+                         .distinct().join(wide.withColumnsRenamed({"doc_id": "a", "whole": "whole_a"}), "a")
+                         .join(wide.withColumnsRenamed({"doc_id": "b", "whole": "whole_b"}), "b")
+                         .where(wide_may_be_similar("whole_a", "whole_b", percent)).select("a", "b"), "near_pairs")
     links = stored(verify(named, first_pairs, width, percent), "near_links")
     joined = stored(connected_components(links), "near_components")
     placed = met.select("key", "doc_id").join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = stored(placed.withColumn("low", F.min("component").over(by_key)).withColumn("high", F.max("component").over(by_key))
-                   .where("low != high").select("key", "doc_id", "component").join(about, "doc_id"), "near_apart")
+                   .where("low != high").select("key", "doc_id", "component").join(about, "doc_id").join(wide, "doc_id"), "near_apart")
     rest = (apart.alias("p").join(apart.alias("q"), (F.col("p.key") == F.col("q.key"))
-                                  & (F.col("p.component") < F.col("q.component")) & may_be_similar("p.set", "q.set", percent))
+                                  & (F.col("p.component") < F.col("q.component")) & may_be_similar("p.set", "q.set", percent)
+                                  & wide_may_be_similar("p.whole", "q.whole", percent))
             .select(F.greatest("p.doc_id", "q.doc_id").alias("a"), F.least("p.doc_id", "q.doc_id").alias("b")).distinct()
             .join(first_pairs, ["a", "b"], "left_anti"))
     rest = stored(rest, "near_rest")

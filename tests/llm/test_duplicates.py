@@ -7,8 +7,9 @@ from collections import Counter
 
 import pytest
 
+from ledgerkit.llm import near_duplicates as near
 from ledgerkit.llm.line_chunks import remove_repeats, without_repeats
-from ledgerkit.llm.near_duplicates import near_duplicates, one_of_each_group
+from ledgerkit.llm.near_duplicates import near_duplicates, one_of_each_group, verify
 from ledgerkit.llm.repeated_bytes import remove_repeated
 
 
@@ -111,3 +112,21 @@ def test_kept_lines_match_brute_force(spark, texts):
         kept = kept_lines(given)
         assert [out[k][0] for k in range(len(given))] == kept
         assert all((n > 0) == (text != given[k]) for k, (text, n) in out.items())
+
+
+def test_a_shared_passage_alone_makes_few_pairs(spark, monkeypatch):
+    rng = random.Random(8)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = fresh(1500)
+    texts = [f"{fresh(700)} {passage} {fresh(700)}" for _ in range(40)]
+    texts.append(texts[0] + " more")
+    seen = []
+
+    def counted(docs, pairs, *rest):
+        seen.append(pairs.count())
+        return verify(docs, pairs, *rest)
+
+    monkeypatch.setattr(near, "verify", counted)
+    out = near.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in out} == {k: k % 40 for k in range(41)}
+    assert 1 <= sum(seen) <= 3
