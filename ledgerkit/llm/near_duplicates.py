@@ -38,7 +38,7 @@ MAX_SIZE = 1 << 31
 
 SKETCH = ("s0", "s1", "s2", "s3")
 # Bits of the wide sketch for each shingle, rounded up to a power of two in all.
-BITS_A_SHINGLE = 6
+BITS_A_SHINGLE = 1
 # Pairs whose sets are held at once while they are verified.
 PAIRS_AT_ONCE = 64
 
@@ -85,8 +85,10 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                     words = np.array([_wide_words(k) for k in count.tolist()])
                     start = np.cumsum(words) - words
                     flat = np.zeros(words.sum(), np.uint64)
-                    inner = (hashes >> np.uint64(6)).astype(np.int64) & np.repeat(words - 1, count)
-                    np.bitwise_xor.at(flat, np.repeat(start, count) + inner, bit)
+                    # A word for each range of hashes, so that a text's words come in order.
+                    place = np.repeat(start, count) + (((hashes >> np.uint64(32)) * np.repeat(words, count).astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
+                    turn, _ = _segments(place)
+                    flat[place[turn]] = np.bitwise_xor.reduceat(bit, turn)
                     for k, row in zip(at.tolist(), np.split(flat.view(np.int64), start[1:]), strict=True):
                         wide[k] = row
             offsets = np.concatenate(([0], np.cumsum([len(w) for w in wide]))).astype(np.int32)
@@ -182,8 +184,8 @@ def wide_may_be_similar(a: str, b: str, percent: int) -> Column:
     words = F.least(F.size(x), F.size(y))
 
     def folded(sketch: Column) -> Column:
-        halves = F.zip_with(F.slice(sketch, 1, words), F.slice(sketch, words + 1, words), lambda p, q: p.bitwiseXOR(q))
-        return F.when(F.size(sketch) == words, sketch).when(F.size(sketch) == 2 * words, halves)
+        pairs = F.zip_with(F.filter(sketch, lambda _, k: k % 2 == 0), F.filter(sketch, lambda _, k: k % 2 == 1), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(sketch) == words, sketch).when(F.size(sketch) == 2 * words, pairs)
 
     apart = F.aggregate(F.zip_with(folded(x), folded(y), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda p, q: p + q)
     return F.coalesce((100 + percent) * apart <= (100 - percent) * (n + m), F.lit(True))
