@@ -184,6 +184,58 @@ def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("char_type").alias("characteristic"), "balance_out", "balance_out_rub")
 
 
+def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's closing balances as the longest periods without a change."""
+    _, periods = year_periods(Inputs(spark, data_dir))
+    amounts = F.struct("balance_out", "balance_out_rub")
+    by_start = Window.partitionBy("account_rk").orderBy("valid_from")
+    goes_on = (F.date_add(F.lag("valid_to").over(by_start), 1) == F.col("valid_from")) & F.lag(amounts).over(by_start).eqNullSafe(amounts)
+    marked = periods.withColumn("starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    runs = marked.withColumn("run", F.sum("starts").over(by_start))
+    return runs.groupBy("account_rk", "run").agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"),
+        F.first("balance_out").alias("balance_out"), F.first("balance_out_rub").alias("balance_out_rub")).drop("run")
+
+
+def ledger_balance_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, ledger account, side and currency: opening, turnover and closing in account currency."""
+    inp = Inputs(spark, data_dir)
+    turnover, balances = year_marts(inp, REPORT_DAYS)
+    places = temporal.versions_by_month(inp.accounts, "account_rk", YEAR_FIRST, YEAR_LAST, "data_actual_date", "data_actual_end_date") \
+        .select("month_start", "account_rk", report.ledger_of("account_number").alias("ledger_account"),
+                F.col("char_type").alias("characteristic"), "currency_rk")
+    opening = balances.select("account_rk", F.date_add("on_date", 1).alias("month_start"), F.col("balance_out").alias("opening"))
+    closing = balances.select("account_rk", F.trunc("on_date", "month").alias("month_start"), F.col("balance_out").alias("closing"))
+    moved = turnover.groupBy("account_rk", F.trunc("on_date", "month").alias("month_start")).agg(
+        F.sum("debet_amount").alias("turn_deb"), F.sum("credit_amount").alias("turn_cre"))
+    rows = places
+    for figures in (opening, closing, moved):
+        rows = rows.join(figures, ["account_rk", "month_start"], "left")
+    total = "decimal(30,2)"
+    sums = rows.groupBy("month_start", "ledger_account", "characteristic", "currency_rk").agg(
+        F.count("*").alias("accounts"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(total).alias(c) for c in ("opening", "turn_deb", "turn_cre", "closing")])
+    grown = F.col("closing") - F.col("opening")
+    net = F.col("turn_deb") - F.col("turn_cre")
+    difference = F.when(F.col("characteristic") == ACTIVE, grown - net).when(F.col("characteristic") == PASSIVE, grown + net)
+    currencies = F.collect_set(F.struct("currency_rk")).over(Window.partitionBy("month_start", "ledger_account"))
+    return sums.withColumn("difference", difference.cast(total)).withColumn("single_currency", F.size(currencies) == 1)
+
+
+def rate_jumps(spark: SparkSession, data_dir: str, share: str = "0.02") -> DataFrame:
+    """Days on which a currency's rate in force changes by more than ``share`` from the day before.
+
+    A rate can only change where a validity segment starts, so no days are listed."""
+    segs = temporal.winner_segments(Inputs(spark, data_dir).rates, "currency_rk", *temporal.RATE_INTERVAL, ["reduced_cource"])
+    before = Window.partitionBy("currency_rk").orderBy("seg_from")
+    pairs = segs.select("currency_rk", F.col("seg_from").alias("on_date"), F.lag("reduced_cource").over(before).alias("previous_rate"),
+                        F.col("reduced_cource").alias("rate"), F.date_add(F.lag("seg_to").over(before), 1).alias("follows"))
+    step = F.col("rate") - F.col("previous_rate")
+    jumps = pairs.where((F.col("follows") == F.col("on_date")) & (F.abs(step) > F.lit(share).cast("decimal(6,4)") * F.abs("previous_rate")))
+    size = F.abs("previous_rate").cast("double")
+    return jumps.select("currency_rk", "on_date", "previous_rate", "rate", F.when(size != 0, step.cast("double") / size).alias("change"))
+
+
 def account_day_grid_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roll-forward's input: every valid account-day of the year with its turnover."""
     inp = Inputs(spark, data_dir)
