@@ -260,4 +260,4 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     groups = near_duplicates(docs)
     firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    return kept.unionByName(docs.where("doc_id is null")).select(*[F.col(f"`{c}`") for c in docs.columns])

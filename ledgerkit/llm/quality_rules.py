@@ -91,7 +91,7 @@ def repeated_words(tokens: Column) -> Column:
 def text_statistics(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Counts of every whole text, beside its language and source and the columns to
     ``keep`` packed as ``doc``; a null text has none."""
-    base = docs.select(F.struct(*keep).alias("doc"), "lang", "source", words(F.col("text")).alias("w"), F.coalesce("text", F.lit("")).alias("t"))
+    base = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), "lang", "source", words(F.col("text")).alias("w"), F.coalesce("text", F.lit("")).alias("t"))
     lines = F.filter(F.split("t", "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
     return base.select(
         "doc", "lang", "source", F.size("w").cast("long").alias("n_words"),
