@@ -81,6 +81,19 @@ def winner_segments(dim: DataFrame, key: str, start: str, end: str, columns: Seq
     return won.select(key, "seg_from", "seg_to", *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
+def repaired_periods(dim: DataFrame, key: str, start: str, end: str, values: Sequence[str]) -> DataFrame:
+    """The history of ``dim`` as one clean sequence per key: the longest periods in which the
+    winning rows agree in ``values``. Columns: key, valid_from, valid_to (NULL = open), ``values``."""
+    segs = winner_segments(dim, key, start, end, values).withColumn("_v", F.struct(*values))
+    by_start = Window.partitionBy(key).orderBy("seg_from")
+    goes_on = (F.date_add(F.lag("seg_to").over(by_start), 1) == F.col("seg_from")) & F.lag("_v").over(by_start).eqNullSafe(F.col("_v"))
+    runs = segs.withColumn("_starts", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)) \
+        .withColumn("_run", F.sum("_starts").over(by_start))
+    return runs.groupBy(key, "_run").agg(
+        F.min("seg_from").alias("valid_from"), F.max_by("seg_to", "seg_from").alias("valid_to"), F.first("_v").alias("_v")) \
+        .select(key, "valid_from", "valid_to", *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def attach_valid(facts: DataFrame, dim: DataFrame, key: str, date_col: str,
                  columns: Sequence[str], start: str, end: str,
                  dim_key: str | None = None, prefix: str = "") -> DataFrame:

@@ -269,3 +269,13 @@ def load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce("bad_date_lines", zero).alias("bad_date_lines"),
                       F.coalesce("null_key_lines", zero).alias("null_key_lines"),
                       F.coalesce("conflicting_keys", zero).alias("conflicting_keys"))
+
+
+def extract_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of a keyed detail table that a later extract file overwrote."""
+    lines = Inputs(spark, data_dir).extract_lines
+    parsed = materialize(ex.detail_lines(lines).drop("line"))
+    cleaned = materialize(ex.clean_lines(lines, parsed))
+    status = materialize(ex.file_status(lines, cleaned, parsed))
+    return reduce(DataFrame.unionByName, [
+        ex.overwritten_values(ex.successful_rows(cleaned, status, table), status, table) for table in TABLE_KEYS])

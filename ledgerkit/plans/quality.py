@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import year_months
+from ledgerkit.functions.text import pad_code, strip_ws
 from ledgerkit.operators import checks
-from ledgerkit.operators.temporal import coverage_gaps
+from ledgerkit.operators.temporal import ACCOUNT_INTERVAL, coverage_gaps, repaired_periods
 from ledgerkit.plans.common import SEED_DAY, YEAR, YEAR_FIRST, YEAR_LAST, Inputs
 from ledgerkit.schemas import TABLE_KEYS
 from ledgerkit.session import new_run_dir
@@ -102,3 +103,12 @@ def invalid_side_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_openings_closings(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.openings_closings(Inputs(spark, data_dir).accounts, year_months(YEAR), FAR_END)
+
+
+def repair_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account table's history without overlapping, repeated or unchanged versions."""
+    code = strip_ws("currency_code")
+    accounts = Inputs(spark, data_dir).accounts.select(
+        "account_rk", *ACCOUNT_INTERVAL, strip_ws("account_number").alias("account_number"), strip_ws("char_type").alias("char_type"),
+        "currency_rk", F.when(code.rlike("^[0-9]{1,2}$"), pad_code(code)).otherwise(code).alias("currency_code"))
+    return repaired_periods(accounts, "account_rk", *ACCOUNT_INTERVAL, ["account_number", "char_type", "currency_rk", "currency_code"])

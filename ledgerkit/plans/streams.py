@@ -20,6 +20,11 @@ def stream_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
                                 YEAR_FIRST, YEAR_LAST, new_run_dir(spark, "stream_account_turnover"))
 
 
+def stream_form101(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's reports, kept current while postings arrive in any order."""
+    return jobs.report_stream(Inputs(spark, data_dir), _path(data_dir, "ft_posting_f"), new_run_dir(spark, "stream_form101"))
+
+
 def stream_posting_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.posting_quality_stream(spark, _path(data_dir, "ft_posting_f"),
                                        new_run_dir(spark, "stream_posting_quality"))

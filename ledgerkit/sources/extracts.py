@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import parse_mixed_date
@@ -330,6 +330,29 @@ def apply_upserts(rows: DataFrame, table: str, target: DataFrame | None = None)
     return agg.select(*[F.col(n) if n in keys else F.col(f"{n}.v").alias(n) for n, _ in schema])
 
 
+def overwritten_values(rows: DataFrame, status: DataFrame, table: str) -> DataFrame:
+    """Every stored value that a later file of the table changed when its files were applied in order.
+
+    ``rows`` is ``successful_rows`` output. One row per file, key and column: load_no (the
+    file's place among the table's successful files, from 1), file_name, key_text,
+    column_name, old_value and new_value. The first row of a key changes nothing, nor does
+    a file without the column. Until a file has the column, its stored value is NULL.
+    """
+    files = status.where((F.col("target_table") == table) & (F.col("status") == "Success"))
+    order = files.select(F.struct("received_ts", "file_name").alias("_order"),
+                         F.row_number().over(Window.partitionBy("target_table").orderBy("received_ts", "file_name")).alias("load_no"))
+    keys = TABLE_KEYS[table]
+    cells = rows.join(order, "_order").select(
+        "load_no", F.col("_order.file_name").alias("file_name"), F.concat_ws("|", *[F.col(k).cast("string") for k in keys]).alias("key_text"),
+        F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).cast("string").alias("new_value"), F.col(f"_has_{n}").alias("has"))
+                           for n, _ in DETAIL_SCHEMAS[table] if n not in keys])))
+    earlier = Window.partitionBy("key_text", "column_name").orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
+    stored = F.last(F.when(F.col("has"), F.struct("new_value")), ignorenulls=True).over(earlier)
+    known = cells.withColumn("old_value", stored["new_value"]).withColumn("loads_before", F.count("*").over(earlier))
+    return known.where("has and loads_before > 0 and not (old_value <=> new_value)").select(
+        F.lit(table).alias("target_table"), "load_no", "file_name", "key_text", "column_name", "old_value", "new_value")
+
+
 def last_full_refresh(rows: DataFrame, status: DataFrame, table: str) -> DataFrame:
     """The distinct rows of the table's last successful file: each file replaces the
     table, one with a header alone by no rows."""

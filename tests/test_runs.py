@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.dates import day_range
 from ledgerkit.operators.report import form_101
-from ledgerkit.plans import loads, runs
+from ledgerkit.plans import analytics, loads, runs
 from ledgerkit.plans.common import MONTHS, REPORT_DAYS, SEED_DAY, YEAR_FIRST, YEAR_LAST, Inputs, year_marts
 from ledgerkit.plans.marts import BALANCE_DAG, REPORT_DATES, TURNOVER_DAG, MartStore
 from ledgerkit.schemas import BALANCE_TABLE, DETAIL_TABLES, F101_COLUMNS, TURNOVER_TABLE
 from ledgerkit.session import storage_path
-from ledgerkit.sources.extracts import file_status
+from ledgerkit.sources.extracts import clean_lines, file_status, overwritten_values, successful_rows
 from ledgerkit.sources.store import Warehouse, replace_dates
 from ledgerkit.streaming import jobs
 from tests.helpers import D, d, rows_of, write_tables
@@ -221,3 +221,27 @@ def test_late_postings_reach_the_stored_mart(spark, bank, full, scratch):
     assert quality.agg(F.sum("rows"), F.sum("repeated_rows")).first()[:] == (620, 620 - inp.postings.distinct().count())
     # A batch that was published but not noted as done is seen again after a restart.
     assert Warehouse(spark, f"{scratch}/wh").pointers("dm")["marks"] == {f"{TURNOVER_TABLE}_batch": 2}
+
+
+def test_reports_follow_late_postings(spark, bank, full, scratch):
+    inp = Inputs(spark, bank)
+    for part in inp.postings.randomSplit([0.5, 0.5], seed=4):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/postings")
+        reports = jobs.report_stream(inp, f"{scratch}/postings", f"{scratch}/wh")
+    from ledgerkit.plans.common import turnover_mart
+    assert rows_of(reports) == rows_of(analytics.form101_year(spark, bank))
+    assert rows_of(MartStore(spark, f"{scratch}/wh").turnover()) == rows_of(turnover_mart(inp))
+
+
+def test_overwritten_values_name_the_file_and_both_values(spark):
+    head = b"data_actual_date;data_actual_end_date;currency_rk;reduced_cource;code_iso_num"
+    short = b"data_actual_date;currency_rk;reduced_cource"
+    files = [("in/md_exchange_rate_d_1.csv", T1, [short, b"2018-01-01;1;2.5", b"2018-01-01;2;3"]),
+             ("in/md_exchange_rate_d_2.csv", T1 + dt.timedelta(hours=1), [head, b"2018-01-01;2018-01-31;1;2.50;840", b"2018-01-02;;1;0.00000012;840"]),
+             ("in/md_exchange_rate_d_3.csv", T1 + dt.timedelta(hours=2), [short, b"2018-01-02;1;", b"2018-01-01;1;4.5"])]
+    lines = lines_df(spark, files)
+    cleaned, status = clean_lines(lines), file_status(lines)
+    rows = successful_rows(cleaned, status, "md_exchange_rate_d")
+    got = {(r.load_no, r.key_text, r.column_name, r.old_value, r.new_value) for r in overwritten_values(rows, status, "md_exchange_rate_d").collect()}
+    assert got == {(2, "2018-01-01|1", "data_actual_end_date", None, "2018-01-31"), (2, "2018-01-01|1", "code_iso_num", None, "840"),
+                   (3, "2018-01-02|1", "reduced_cource", "0.00000012", None), (3, "2018-01-01|1", "reduced_cource", "2.50000000", "4.50000000")}
