@@ -25,13 +25,17 @@ _CUT = re.compile(r"(?= \S)")
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file, ids as little-endian unsigned 32-bit bytes."""
+    """Encodes texts with a tokenizer file, ids as little-endian unsigned 32-bit bytes.
 
-    def __init__(self, path: str):
+    The string of a special token in a text is ordinary text, or with ``find_special``
+    that token, as the tokenizer library itself reads it."""
+
+    def __init__(self, path: str, find_special: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = not find_special
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] if find_special else []
         # Tokens are written with one character for each byte.
         self.n_bytes = np.array([len(self.tokenizer.id_to_token(i) or "")
                                  for i in range(self.tokenizer.get_vocab_size())])
@@ -39,12 +43,18 @@ class Encoder:
 
     def texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
-        cuts = [self._cuts(text) for text in texts]
+        texts = list(texts)
+        # A special token changes how the text beside it is split, so such texts are encoded whole.
+        whole = {k: self._whole(t) for k, t in enumerate(texts) if t and any(s in t for s in self.special)}
+        cuts = [[] if k in whole else self._cuts(text) for k, text in enumerate(texts)]
         if len(self.seen) > MEMORY:
             self.seen = {}
         self._learn({c for one in cuts for c in one if c not in self.seen})
         seen = self.seen
-        return (b"".join([seen[c] for c in one]) for one in cuts)
+        return (whole[k] if k in whole else b"".join([seen[c] for c in one]) for k, one in enumerate(cuts))
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _learn(self, new: set[str]) -> None:
         """Encode new cuts, many as one text, and part the ids by their bytes."""
@@ -72,11 +82,11 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, find_special: bool = False) -> Encoder:
     """One encoder for each Python worker; Spark runs the tasks side by side, so
     the tokenizer itself uses one thread."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(path)
+    return Encoder(path, find_special)
 
 
 def default_tokenizer() -> str:

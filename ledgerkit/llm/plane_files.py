@@ -14,7 +14,8 @@ Its columns beside the planes are the index:
     docs             documents with ids in the block: doc_id, start in the shard,
                      n_tokens with the end id
 
-Equal doc_ids are ordered by text, null ones come first. A null text is empty.
+Equal doc_ids are ordered by text, null ones come first. A null text is empty, and a
+text of any length is encoded whole. The string of a special token becomes that token.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int =
             for at in range(0, batch.num_rows, BATCH):
                 part = batch.slice(at, BATCH)
                 shard = part.column("shard")[0].as_py()
-                encoded = encoder(tokenizer).texts(part.column("text").to_pylist())
+                encoded = encoder(tokenizer, find_special=True).texts(part.column("text").to_pylist())
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded, strict=True):
                     n = len(ids) // ID_BYTES + 1
                     inside.append({"doc_id": doc_id, "start": total, "n_tokens": n})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerkit.llm.mixing import mix, mix_texts
 from ledgerkit.llm.quality_classifier import Features, fit
 from ledgerkit.llm.quality_rules import judge, keep_good, text_statistics
-from ledgerkit.llm.search import search
+from ledgerkit.llm.search import ask, search
 
 
 def words(text):
@@ -77,6 +77,27 @@ def test_search_skips_no_match_in_many_blocks(spark):
         assert found == sorted(found, key=lambda r: (-r.score, r.doc_id))
 
 
+def test_a_repeated_query_row_changes_no_score(docs, texts):
+    asked = docs.where("doc_id % 7 = 0")
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(search(docs, asked.union(asked), k=5)) == rows(search(docs, asked, k=5))
+
+
+def test_shards_return_little_beyond_the_best(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    made = [" ".join(f"w{int(w)}" for w in rng.zipf(1.2, 60) % 5000) for _ in range(600)]
+    docs, returned = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(12), []
+
+    def counted(table, queries, index, *rest):
+        out = ask(table, queries, index, *rest)
+        returned.append(out.count())
+        return out
+
+    monkeypatch.setattr("ledgerkit.llm.search.ask", counted)
+    assert search(docs, docs.where("doc_id % 50 = 0"), k=5).count() == 60
+    assert returned[1] < 12 * 5 * 12 / 3
+
+
 def test_search_without_common_terms_or_rows(spark, docs, empty):
     pairs = spark.createDataFrame([(k, f"w{k // 2}") for k in range(60)], "doc_id long, text string").coalesce(1)
     assert {(r.query_id, r.doc_id) for r in search(pairs, pairs).collect()} == {(k, k ^ 1) for k in range(60)}

@@ -24,6 +24,18 @@ def test_plane_files_round_trip(spark, docs, texts, scratch):
         start += len(ids)
 
 
+def test_special_strings_repeated_rows_and_no_rows(spark, scratch):
+    texts = ["a <|endoftext|> b", "a  <|endoftext|>  b <|endoftext|>", "<|endoftext|", None, "plain words", "plain words"]
+    ids_of = lambda t: [*Tokenizer.from_file(default_tokenizer()).encode(t or "", add_special_tokens=False).ids, 0]
+    rows = spark.createDataFrame([(min(k, 4), t) for k, t in enumerate(texts)], "doc_id long, text string")
+    write_token_blocks(rows, f"{scratch}/blocks", default_tokenizer())
+    got = sorted(tuple(r) for r in token_digests(spark, f"{scratch}/blocks").collect())
+    lengths = [len(ids_of(t)) for t in texts]
+    assert got == [(min(k, 4), sum(lengths[:k]), lengths[k], zlib.crc32(np.array(ids_of(t), "<u4").tobytes())) for k, t in enumerate(texts)]
+    write_token_blocks(rows.where("false"), f"{scratch}/none", default_tokenizer())
+    assert token_digests(spark, f"{scratch}/none").count() == 0
+
+
 def test_separators_across_blocks(spark, scratch):
     rng, want = np.random.default_rng(1), {}
     folder = tempfile.mkdtemp(dir=scratch)
