@@ -16,6 +16,7 @@ so that the words taken from a source stay within about one document of its targ
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -95,6 +96,8 @@ def balanced_multipliers(sizes: DataFrame, targets: DataFrame, max_repeat: float
         worst = step.agg(F.max("gap")).first()[0]
         if worst is None or worst < tolerance:
             break
+    else:
+        warnings.warn(f"after {MAX_STEPS} steps a source still misses its target by a share of {worst:.1e}", stacklevel=2)
     return state
 
 

@@ -14,6 +14,7 @@ sources are groups of their own; a document alone in its group is never an outli
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
@@ -155,6 +156,8 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
         if total is None or last is not None and total > last - 1e-3:
             break
         last = total
+    else:
+        warnings.warn(f"the quality estimates still change after {MAX_STEPS} steps", stacklevel=2)
     return now
 
 

@@ -13,7 +13,8 @@ windows mostly share theirs. Three rounds of grouping follow:
    as at the edges of copied passages; of equal stretches one stands for all.
 
 Strings are compared by 64-bit hashes. Matches never cross documents. A null text is
-empty. Rows that agree in doc_id and text are copies of each other.
+empty. Rows that agree in doc_id and text are copies of each other. A text is held
+whole by its task, with a few numbers for each of its bytes.
 """
 
 from __future__ import annotations
@@ -87,8 +88,8 @@ def _by_row(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes) for each row of ``docs`` (doc_id, text)."""
-    texts = docs.select("doc_id", F.hash("text").alias("version"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    longs, key = pa.list_(pa.int64()), [("doc_id", pa.int64()), ("version", pa.int32())]
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    longs, key = pa.list_(pa.int64()), [("doc_id", pa.int64()), ("version", pa.int64())]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([*key, ("anchor", longs), ("stretch", longs), ("first", longs), ("last", longs)])
@@ -127,7 +128,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
 
     named = ["doc_id", "version"]
     found = (texts.where(F.length("text") >= length)
-             .mapInArrow(find, "doc_id long, version int, anchor array<long>, stretch array<long>, first array<long>, last array<long>")
+             .mapInArrow(find, "doc_id long, version long, anchor array<long>, stretch array<long>, first array<long>, last array<long>")
              .select(*named, F.inline(F.arrays_zip("anchor", "stretch", "first", "last"))))
     by_anchor, by_stretch = Window.partitionBy("anchor"), Window.partitionBy("anchor", "stretch")
     again = stored(found.withColumn("n", F.count("*").over(by_anchor)).where("n > 1")
@@ -139,7 +140,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR)
     same_text = F.col("t.doc_id").eqNullSafe(F.col("e.doc_id")) & (F.col("t.version") == F.col("e.version"))
     single = texts.alias("t").join(edges.alias("e"), same_text)
     tested = (single.select("t.doc_id", "t.version", "t.text", "e.wanted")
-              .mapInArrow(windows, "doc_id long, version int, window array<long>, start array<long>, open array<boolean>")
+              .mapInArrow(windows, "doc_id long, version long, window array<long>, start array<long>, open array<boolean>")
               .select(*named, F.inline(F.arrays_zip("window", "start", "open"))))
     matched = (tested.withColumn("n", F.count("*").over(Window.partitionBy("window"))).where("n > 1 and open")
                .select(*named, "start", (F.col("start") + length).alias("stop")))

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.mixing import mix, mix_texts
-from ledgerkit.llm.quality_classifier import Features, fit
-from ledgerkit.llm.quality_rules import judge, keep_good, text_statistics
+from ledgerkit.llm.quality_classifier import Features, fit, sampled_features, scores
+from ledgerkit.llm.quality_rules import (COVERAGE, PAIRS, VECTOR, WIDEN, X, judge, keep_good, robust_estimates,
+                                         text_statistics)
 from ledgerkit.llm.search import ask, search
 
 
@@ -39,6 +40,37 @@ def test_symbol_ridden_text_is_an_outlier(spark):
     assert [r.doc.doc_id for r in out.where("not kept and not base_failed").collect()] == [99]
 
 
+def test_estimates_match_concentration_steps_in_numpy(spark):
+    rng, rows = np.random.default_rng(9), []
+    for group, n in (("a", 400), (None, 90)):
+        x = rng.normal(size=(n, 4)) @ np.array([[1, .8, 0, 0], [0, .5, .3, 0], [0, 0, 1, .2], [0, 0, 0, .4]])
+        x[:n // 10] += 9 * rng.choice([-1, 1], (n // 10, 4))
+        rows += [("en", group, *map(float, r)) for r in x]
+    table = spark.createDataFrame(rows, "lang string, source string, " + ", ".join(f"{a} double" for a in X)).repartition(3)
+    rank = lambda v, share: np.sort(v, axis=0)[int(np.ceil(share * len(v))) - 1]
+    floor = np.diag([least**2 for _, least in VECTOR.values()])
+    for got in robust_estimates(table).collect():
+        x = np.array([r[2:] for r in rows if r[1] == got.source])
+        mean = rank(x, 0.5)
+        cov = np.diag((1.4826 * rank(np.abs(x - mean), 0.5)) ** 2) + floor
+        for _ in range(20):
+            d = np.einsum("ij,jk,ik->i", x - mean, np.linalg.inv(cov), x - mean)
+            near = x[d <= rank(d, COVERAGE)]
+            mean, cov = near.mean(axis=0), WIDEN * np.cov(near.T, bias=True) + floor
+        assert np.allclose([got[f"m_{a}"] for a in X], mean, atol=0.02)
+        assert np.allclose([got[f"c_{a}_{b}"] for a, b in PAIRS], [cov[X.index(a), X.index(b)] for a, b in PAIRS], atol=0.05)
+
+
+def test_labels_may_be_missing_repeated_or_absent(spark, docs, texts, empty):
+    labels = spark.createDataFrame([(k, q) for k, q in [(0, 1), (0, 1), (1, None), (2, 0), (None, 1), (999, 0)]], "doc_id long, quality int")
+    rows, good = sampled_features(docs, labels, 100)
+    assert sorted(good.tolist()) == [False, True] and len(rows) == 2
+    for few in (labels, labels.where("false")):
+        found = {r.doc_id: r.score for r in scores(docs, fit(*sampled_features(docs, few, 100))).collect()}
+        assert found.keys() == set(range(len(texts))) and all(0 <= s <= 1 for s in found.values())
+    assert scores(empty, fit(*sampled_features(empty, labels, 100))).count() == 0
+
+
 def test_classifier_parts_two_kinds_of_text():
     rng, finder = np.random.default_rng(3), Features()
     made = [" ".join(rng.choice(["alpha", "beta", "gamma"] if k % 2 else ["al%%", "be%%", "ga%%"], 30)) for k in range(200)]
