@@ -61,3 +61,15 @@ def test_balances_for_the_seed_day_alone(spark, small_dir, scratch):
     store = MartStore(spark, scratch)
     store.fill_balances(Inputs(spark, small_dir), SEED_DAY, SEED_DAY)
     assert [r[0] for r in store.balances().select("on_date").distinct().collect()] == [SEED_DAY]
+
+
+def test_periods_are_stored_as_they_are_and_read_by_day(spark, scratch):
+    wh, (first, last) = Warehouse(spark, scratch), (dt.date(2018, 1, 30), dt.date(2018, 3, 2))
+    year = spark.createDataFrame([(dt.date(2018, 1, 1), dt.date(2018, 12, 31), 1)], "on_date date, last_date date, v int")
+    assert replace_dates(wh, "dm", "t", year, "on_date", first, last, last_col="last_date") == 32
+    assert spark.read.parquet(f"{scratch}/dm/t").count() == 3  # one row a month
+    day = dt.date(2018, 2, 10)
+    replace_dates(wh, "dm", "t", year.withColumn("v", F.lit(2)), "on_date", day, day, last_col="last_date")
+    got = {r.on_date: r.v for r in wh.read("dm", "t").collect()}
+    assert got == {first + dt.timedelta(days=i): 2 if first + dt.timedelta(days=i) == day else 1 for i in range(32)}
+    assert [(r.on_date, r.v) for r in wh.read("dm", "t", days=[day]).collect()] == [(day, 2)]
