@@ -73,3 +73,11 @@ def test_periods_are_stored_as_they_are_and_read_by_day(spark, scratch):
     got = {r.on_date: r.v for r in wh.read("dm", "t").collect()}
     assert got == {first + dt.timedelta(days=i): 2 if first + dt.timedelta(days=i) == day else 1 for i in range(32)}
     assert [(r.on_date, r.v) for r in wh.read("dm", "t", days=[day]).collect()] == [(day, 2)]
+
+
+def test_single_days_fit_into_a_table_of_periods(spark, scratch):
+    wh, (first, last) = Warehouse(spark, scratch), (dt.date(2018, 1, 30), dt.date(2018, 2, 2))
+    periods = spark.createDataFrame([(first, last, 1)], "on_date date, last_date date, v int")
+    replace_dates(wh, "dm", "t", periods, "on_date", first, last, last_col="last_date")
+    replace_dates(wh, "dm", "t", days(spark, (2, 5)), "on_date", dt.date(2018, 2, 1), dt.date(2018, 2, 1))
+    assert sorted((r.on_date.day, r.v) for r in wh.read("dm", "t").collect()) == [(1, 5), (2, 1), (30, 1), (31, 1)]
