@@ -130,12 +130,15 @@ def account_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counterparty_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly flows per (debit account, credit account) pair, in account currencies."""
+    """Monthly flows per (debit account, credit account) pair, in account currencies.
+
+    Most pairs are rare, so postings are dealt out by pair and month before they are summed."""
     p = Inputs(spark, data_dir).postings.where(
         F.col("oper_date").isNotNull() & F.col("debet_account_rk").isNotNull()
         & F.col("credit_account_rk").isNotNull())
-    return p.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debet_account_rk",
-                     "credit_account_rk").agg(
+    keys = ["month_start", "debet_account_rk", "credit_account_rk"]
+    p = p.select(F.trunc("oper_date", "month").alias("month_start"), *keys[1:], "debet_amount", "credit_amount")
+    return p.repartition(*keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("postings"), sum_amount("debet_amount").alias("debet_amount"),
         sum_amount("credit_amount").alias("credit_amount"))
 
