@@ -116,17 +116,23 @@ def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account over the whole posting table: first and last day, legs,
-    active days and distinct counterparties (itself excluded)."""
+    active days and distinct counterparties (itself excluded).
+
+    Each leg gives its day and its counterparty as rows of their own. These are dealt out
+    before they are grouped, so a task that reads many postings holds no groups for them."""
     p = Inputs(spark, data_dir).postings
     legs = p.select("oper_date", F.inline(F.array(
         F.struct(F.col("credit_account_rk").alias("account_rk"), F.col("debet_account_rk").alias("other")),
         F.struct(F.col("debet_account_rk").alias("account_rk"), F.col("credit_account_rk").alias("other")))))
     legs = legs.where(F.col("account_rk").isNotNull())
     counter = F.when(F.col("other") != F.col("account_rk"), F.col("other"))
-    return legs.groupBy("account_rk").agg(
-        F.min("oper_date").alias("first_date"), F.max("oper_date").alias("last_date"),
-        F.count(F.lit(1)).alias("legs"), F.count_distinct("oper_date").alias("active_days"),
-        F.count_distinct(counter).alias("counterparties"))
+    facts = legs.select("account_rk", F.inline(F.array(
+        F.struct(F.col("oper_date").alias("day"), F.lit(None).cast("long").alias("other"), F.lit(1).alias("legs")),
+        F.struct(F.lit(None).cast("date").alias("day"), counter.cast("long").alias("other"), F.lit(0).alias("legs")))))
+    keys = ["account_rk", "day", "other"]
+    return facts.repartition(*keys).groupBy(*keys).agg(F.sum("legs").alias("legs")).groupBy("account_rk").agg(
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"), F.sum("legs").alias("legs"),
+        F.count("day").alias("active_days"), F.count("other").alias("counterparties"))
 
 
 def counterparty_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [analytics.daily_posting_sides, analytics.counterparty_flows])
+@pytest.mark.parametrize("job", [analytics.daily_posting_sides, analytics.counterparty_flows, analytics.account_activity_profile])
 def test_postings_are_dealt_out_before_they_are_grouped(spark, small_dir, job):
     reading = plan(job(spark, small_dir)).rsplit("Exchange", 1)[1]
     assert "Scan parquet" in reading and "Aggregate" not in reading
