@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.dates import lit_date, month_sequence
+from ledgerkit.functions.dates import day_sequence, lit_date, month_sequence
 from ledgerkit.functions.money import sum_amount, sum_rub, to_rub
 from ledgerkit.operators import report, temporal
 from ledgerkit.operators.balances import account_day_grid
@@ -19,6 +19,7 @@ from ledgerkit.operators.postings import (attach_account_version, attach_rate, d
 from ledgerkit.plans.common import (MONTHS, REPORT_DAYS, SEED_DAY, YEAR_FIRST, YEAR_LAST, Inputs, materialize,
                                     turnover_mart, year_marts, year_periods)
 from ledgerkit.schemas import ACTIVE, AMOUNT, PASSIVE, RUB
+from ledgerkit.sources.tables import measured
 
 ACCOUNT_COLUMNS = ("account_rk", "data_actual_date", "data_actual_end_date", "account_number", "char_type",
                    "currency_rk", "currency_code")
@@ -149,23 +150,27 @@ def counterparty_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         sum_amount("credit_amount").alias("credit_amount"))
 
 
-def _balances_with_currency(inp: Inputs, balances: DataFrame) -> DataFrame:
-    """Balance-mart rows with the currency of the account's version on the day;
-    seed rows take the stored balance row's currency."""
+def _periods_with_currency(inp: Inputs, periods: DataFrame) -> DataFrame:
+    """Balance periods with the currency of the account's version, cut where another version
+    takes over; seed rows take the stored balance row's currency."""
     seed_ccy = inp.balances.where(F.col("on_date") == lit_date(SEED_DAY)) \
-        .select("on_date", "account_rk", F.col("currency_rk").alias("seed_ccy")).dropDuplicates(["on_date", "account_rk"])
-    later = attach_account_version(balances.where(F.col("on_date") > lit_date(SEED_DAY)), inp.accounts,
-                                   "on_date", ["currency_rk"])
-    seed = balances.where(F.col("on_date") == lit_date(SEED_DAY)).join(seed_ccy, ["on_date", "account_rk"], "left") \
-        .withColumnRenamed("seed_ccy", "currency_rk")
+        .select("on_date", "account_rk", "currency_rk").dropDuplicates(["on_date", "account_rk"]).drop("on_date")
+    seed = periods.where(F.col("valid_from") == lit_date(SEED_DAY)).join(seed_ccy, "account_rk", "left")
+    # Every day with a balance has a version, so no day is lost.
+    versions = measured(temporal.winner_segments(inp.accounts, "account_rk", *temporal.ACCOUNT_INTERVAL, ["currency_rk"]), "versions")
+    later = periods.where(F.col("valid_from") > lit_date(SEED_DAY)).join(versions, "account_rk") \
+        .where((F.col("seg_from") <= F.col("valid_to")) & (F.col("seg_to").isNull() | (F.col("seg_to") >= F.col("valid_from")))) \
+        .withColumns({"valid_from": F.greatest("valid_from", "seg_from"), "valid_to": F.least("valid_to", "seg_to")}).drop("seg_from", "seg_to")
     return later.unionByName(seed)
 
 
 def currency_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals of closing balances per currency, in currency and roubles."""
+    """Daily totals of closing balances per currency, in currency and roubles.
+
+    Single days are only listed where they are summed, so they are never shuffled."""
     inp = Inputs(spark, data_dir)
-    _, b = year_marts(inp)
-    rows = _balances_with_currency(inp, b)
+    _, periods = year_periods(inp)
+    rows = _periods_with_currency(inp, periods).withColumn("on_date", F.explode(day_sequence(F.col("valid_from"), F.col("valid_to"))))
     return rows.groupBy("on_date", "currency_rk").agg(
         F.count(F.lit(1)).alias("accounts"), sum_amount("balance_out").alias("balance_out"),
         sum_rub("balance_out_rub").alias("balance_out_rub"))

@@ -13,3 +13,8 @@ def plan(df):
 def test_postings_are_dealt_out_before_they_are_grouped(spark, small_dir, job):
     reading = plan(job(spark, small_dir)).rsplit("Exchange", 1)[1]
     assert "Scan parquet" in reading and "Aggregate" not in reading
+
+
+def test_balances_get_their_currency_before_days_are_listed(spark, small_dir):
+    text = plan(analytics.currency_position(spark, small_dir))
+    assert text.index("Generate explode") < text.index("Join")
