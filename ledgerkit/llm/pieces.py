@@ -28,8 +28,10 @@ from ledgerkit.llm.common import documents
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-MEMORY = 1_000_000
-BATCH = 2_048
+# Words whose ids are remembered, and new ones that are cut into pieces at once.
+MEMORY = 300_000
+WORDS_AT_ONCE = 8_192
+BATCH = 512
 
 
 class PieceModel:
@@ -167,8 +169,8 @@ class PieceModel:
         if len(self.seen) > MEMORY:
             self.seen = {}
         new = list({w for one in cut for w in one if w not in self.seen})
-        if new:
-            self._learn(new)
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[at:at + WORDS_AT_ONCE])
         return (b"".join([self.seen[w] for w in one]) for one in cut)
 
     def decode(self, ids: bytes) -> str:

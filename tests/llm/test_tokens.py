@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerkit.llm.encoding import default_tokenizer
-from ledgerkit.llm.pieces import default_model, encode_texts
+from ledgerkit.llm.pieces import PieceModel, default_model, encode_texts
 from ledgerkit.llm.plane_files import token_digests, write_token_blocks
 from ledgerkit.llm.separators import token_counts
 
@@ -57,3 +57,12 @@ def test_pieces_match_the_library(docs, texts, empty):
         assert row.token_ids == library.encode(texts[row.doc_id] or "")
         assert row.round_trip
     assert encode_texts(empty, default_model()).count() == 0
+
+
+def test_new_words_are_cut_into_pieces_a_bounded_number_at_a_time(monkeypatch):
+    model, at_once = PieceModel(default_model()), []
+    learn = model._learn
+    monkeypatch.setattr(model, "_learn", lambda words: at_once.append(len(words)) or learn(words))
+    text = " ".join(f"w{k}" for k in range(20_000))  # made up for the test
+    assert [model.decode(ids) for ids in model.encode([text])] == [text]
+    assert sum(at_once) == 20_000 and max(at_once) < 10_000
