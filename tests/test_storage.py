@@ -81,3 +81,8 @@ def test_single_days_fit_into_a_table_of_periods(spark, scratch):
     replace_dates(wh, "dm", "t", periods, "on_date", first, last, last_col="last_date")
     replace_dates(wh, "dm", "t", days(spark, (2, 5)), "on_date", dt.date(2018, 2, 1), dt.date(2018, 2, 1))
     assert sorted((r.on_date.day, r.v) for r in wh.read("dm", "t").collect()) == [(1, 5), (2, 1), (30, 1), (31, 1)]
+
+
+def test_marts_are_stored_with_strong_compression(spark, scratch):
+    replace_dates(Warehouse(spark, scratch), "dm", "t", days(spark, (1, 1)), "on_date", dt.date(2018, 1, 1), dt.date(2018, 1, 1))
+    assert all("zstd" in f for f in spark.read.parquet(f"{scratch}/dm/t").inputFiles())

@@ -2,7 +2,9 @@
 
 import pytest
 
+from ledgerkit.operators.balances import balance_periods
 from ledgerkit.plans import analytics
+from ledgerkit.plans.common import YEAR_FIRST, YEAR_LAST, Inputs, materialize, turnover_mart
 
 
 def plan(df):
@@ -18,3 +20,11 @@ def test_postings_are_dealt_out_before_they_are_grouped(spark, small_dir, job):
 def test_balances_get_their_currency_before_days_are_listed(spark, small_dir):
     text = plan(analytics.currency_position(spark, small_dir))
     assert text.index("Generate explode") < text.index("Join")
+
+
+def test_balances_shuffle_only_the_difference_of_both_sides(spark, small_dir):
+    inp = Inputs(spark, small_dir)
+    turnover = materialize(turnover_mart(inp))
+    opening = turnover.selectExpr("on_date", "account_rk", "debet_amount balance_out", "debet_amount_rub balance_out_rub").limit(0)
+    text = plan(balance_periods(inp.accounts, turnover, opening, [(YEAR_FIRST, YEAR_LAST)]))
+    assert " - credit_amount" in text.split("Exchange hashpartitioning(account_rk", 1)[1]
