@@ -88,7 +88,8 @@ def report_stream(inp: Inputs, postings_path: str, root: str) -> DataFrame:
             return
         sides = measured(posting_sides(batch), "batch_sides")
         turnover = measured(turnover_in_rub(sides, inp.accounts, inp.rates), "batch_turnover")
-        accounts = inp.accounts.join(turnover.select("account_rk").distinct(), "account_rk", "left_semi")
+        # Stored, since several steps read them and Spark can't plan those joins on top of this one.
+        accounts = measured(inp.accounts.join(turnover.select("account_rk").distinct(), "account_rk", "left_semi"), "batch_accounts")
         nothing = no_turnover.select("on_date", "account_rk", F.lit(0).cast(AMOUNT).alias("balance_out"), F.lit(0).cast(RUB).alias("balance_out_rub"))
         added = measured(reports(accounts, turnover, balance_periods(accounts, turnover, nothing, year))
                          .where(reduce(or_, [F.col(m) != 0 for m in F101_MEASURES])), "batch_reports")
