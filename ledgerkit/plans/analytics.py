@@ -17,7 +17,7 @@ from ledgerkit.operators.balances import account_day_grid
 from ledgerkit.operators.postings import (attach_account_version, attach_rate, debit_in_rub,
                                           legs_in_rub, legs_with_currency, posting_legs, posting_sides)
 from ledgerkit.plans.common import (MONTHS, REPORT_DAYS, SEED_DAY, YEAR_FIRST, YEAR_LAST, Inputs, materialize,
-                                    turnover_mart, year_marts, year_periods)
+                                    turnover_mart, year_balances, year_marts, year_periods)
 from ledgerkit.schemas import ACTIVE, AMOUNT, PASSIVE, RUB
 from ledgerkit.sources.tables import measured
 
@@ -37,7 +37,7 @@ def account_turnover_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_balance_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily balance mart from the seed day through the year end, without storing it."""
-    return year_marts(Inputs(spark, data_dir))[1]
+    return year_balances(Inputs(spark, data_dir))
 
 
 def seed_balance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def top_accounts_by_turnover(spark: SparkSession, data_dir: str, top: int = 10)
 
 def negative_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose closing balance went below zero during the year."""
-    _, b = year_periods(Inputs(spark, data_dir))
+    b = year_periods(Inputs(spark, data_dir))
     b = b.where(F.col("valid_from") >= lit_date(YEAR_FIRST))
     neg = F.col("balance_out") < 0
     days = F.datediff("valid_to", "valid_from") + 1
@@ -169,7 +169,7 @@ def currency_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Single days are only listed where they are summed, so they are never shuffled."""
     inp = Inputs(spark, data_dir)
-    _, periods = year_periods(inp)
+    periods = year_periods(inp)
     rows = _periods_with_currency(inp, periods).withColumn("on_date", F.explode(day_sequence(F.col("valid_from"), F.col("valid_to"))))
     return rows.groupBy("on_date", "currency_rk").agg(
         F.count(F.lit(1)).alias("accounts"), sum_amount("balance_out").alias("balance_out"),
@@ -179,7 +179,7 @@ def currency_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end balances revalued at the day's rate against their accumulated rouble value."""
     inp = Inputs(spark, data_dir)
-    _, b = year_marts(inp, REPORT_DAYS[1:])
+    b = year_balances(inp, REPORT_DAYS[1:])
     rows = attach_account_version(b, inp.accounts, "on_date", ["currency_rk"])
     rows = attach_rate(rows, inp.rates, "on_date")
     revalued = to_rub(F.col("balance_out"), F.col("rate"))
@@ -192,7 +192,7 @@ def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's closing balance on each month end, with its ledger and side."""
     inp = Inputs(spark, data_dir)
-    _, b = year_marts(inp, REPORT_DAYS[1:])
+    b = year_balances(inp, REPORT_DAYS[1:])
     rows = attach_account_version(b, inp.accounts, "on_date", ["account_number", "char_type"])
     return rows.select("on_date", "account_rk", report.ledger_of("account_number").alias("ledger_account"),
                        F.col("char_type").alias("characteristic"), "balance_out", "balance_out_rub")
@@ -200,7 +200,7 @@ def month_end_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's closing balances as the longest periods without a change."""
-    _, periods = year_periods(Inputs(spark, data_dir))
+    periods = year_periods(Inputs(spark, data_dir))
     amounts = F.struct("balance_out", "balance_out_rub")
     by_start = Window.partitionBy("account_rk").orderBy("valid_from")
     goes_on = (F.date_add(F.lag("valid_to").over(by_start), 1) == F.col("valid_from")) & F.lag(amounts).over(by_start).eqNullSafe(amounts)
@@ -315,7 +315,7 @@ def daily_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_balances_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rouble balances on the snapshot day per ledger account and side."""
     inp = Inputs(spark, data_dir)
-    _, b = year_marts(inp, [SNAPSHOT_DAY])
+    b = year_balances(inp, [SNAPSHOT_DAY])
     snap = temporal.snapshot_on(inp.accounts, "account_rk", SNAPSHOT_DAY)
     return report.ledger_balances(snap, b, SNAPSHOT_DAY)
 

@@ -24,7 +24,7 @@ def average_ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     A balance period adds its amount times its days to each month it touches, so no
     rows are made for single days."""
     inp = Inputs(spark, data_dir)
-    _, periods = year_periods(inp)
+    periods = year_periods(inp)
     months = periods.withColumn("month_start", F.explode(month_sequence(F.col("valid_from"), F.col("valid_to"))))
     days = F.datediff(F.least("valid_to", F.last_day("month_start")), F.greatest("valid_from", "month_start")) + 1
     weighted = months.groupBy("account_rk", "month_start").agg(
@@ -42,7 +42,7 @@ def average_ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def form101_carryover_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose balance leaves one report row at a month's end and enters another, or none, the next day."""
     inp = Inputs(spark, data_dir)
-    _, periods = year_periods(inp)
+    periods = year_periods(inp)
     carried = daily_balances(periods, REPORT_DAYS[1:-1]).where("balance_out_rub != 0") \
         .select("account_rk", F.date_add("on_date", 1).alias("month_start"), "balance_out_rub")
     place = ("ledger_account", "characteristic", "is_rub")
@@ -101,7 +101,7 @@ def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     A balance changes only on days with postings, so the day's closing balance starts a
     period and the opening one ends a period: both are found by key, without a range join."""
     inp = Inputs(spark, data_dir)
-    _, periods = year_periods(inp)
+    periods = year_periods(inp)
     closing = periods.select("account_rk", F.col("valid_from").alias("on_date"), F.col("balance_out").alias("closing"))
     opening = periods.select("account_rk", F.date_add("valid_to", 1).alias("on_date"), F.col("balance_out").alias("opening"))
     days = closing.unionByName(opening, allowMissingColumns=True).groupBy("account_rk", "on_date").agg(

@@ -1,8 +1,11 @@
 """What is small or already in place is not a reason to shuffle the postings once more."""
 
+import re
+
 import pytest
 
 from ledgerkit.plans import marts, streams
+from ledgerkit.plans.common import Inputs, turnover_mart
 
 
 @pytest.fixture()
@@ -15,6 +18,18 @@ def by_size(spark):
     spark.conf.set(key, before)
 
 
+def dealt_by(df):
+    """The columns by which the plan's exchanges deal out rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return {tuple(re.findall(r"(\w+)#\d+", keys)) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
+
+
+def test_rates_reach_the_facts_without_a_shuffle_by_currency(spark, small_dir, by_size):
+    dealt = dealt_by(turnover_mart(Inputs(spark, small_dir)))
+    assert ("account_rk",) in dealt
+    assert ("currency_rk",) not in dealt
+
+
 def test_reports_follow_the_stream_when_nothing_is_broadcast(spark, small_dir, by_size):
     def rows(df):
         return sorted(map(str, df.collect()))
