@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ledgerkit.plans import marts, streams
+from ledgerkit.plans import analytics, marts, streams
 from ledgerkit.plans.common import Inputs, turnover_mart
 
 
@@ -30,6 +30,11 @@ def test_rates_reach_the_facts_without_a_shuffle_by_currency(spark, small_dir, b
     assert ("currency_rk",) not in dealt
 
 
+def test_single_days_of_the_grid_are_not_shuffled(spark, small_dir, by_size):
+    plan = analytics.account_day_grid_year(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
 def test_reports_follow_the_stream_when_nothing_is_broadcast(spark, small_dir, by_size):
     def rows(df):
         return sorted(map(str, df.collect()))
