@@ -62,19 +62,21 @@ def amount_anomaly_scores(postings: DataFrame) -> DataFrame:
                  log_size("debet_amount").alias("x")),
         F.struct(F.col("credit_account_rk").alias("account_rk"), F.lit("credit").alias("side"),
                  log_size("credit_amount").alias("x")))))
-    stats = legs.where(F.col("account_rk").isNotNull() & F.col("x").isNotNull()) \
+    # Dealt out first, an account has few sketches to merge, not one in every task that reads postings.
+    stats = legs.where(F.col("account_rk").isNotNull() & F.col("x").isNotNull()).hint("rebalance", "account_rk", "side") \
         .groupBy("account_rk", "side").agg(F.percentile_approx("x", [0.25, 0.5, 0.75], 1000).alias("q"))
     scale = F.greatest((F.col("q")[2] - F.col("q")[0]) / F.lit(1.349), F.lit(0.1))
     stats = measured(stats.select("account_rk", "side", F.col("q")[1].alias("med"), scale.alias("scale")), "usual_amounts")
     by_day = postings.where(F.col("oper_date").isNotNull() & F.col("debet_amount").isNotNull()).groupBy("oper_date") \
         .agg(F.percentile_approx(log_size("debet_amount"), [0.25, 0.5, 0.75], 1000).alias("q"))
+    # One row for each day, so they go to every task and postings are not shuffled for them.
     by_day = measured(by_day.select("oper_date", F.col("q")[1].alias("day_med"), scale.alias("day_scale")), "usual_days")
     deb = stats.where(F.col("side") == "debit").select(F.col("account_rk").alias("debet_account_rk"),
                                                       F.col("med").alias("d_med"), F.col("scale").alias("d_scale"))
     cre = stats.where(F.col("side") == "credit").select(F.col("account_rk").alias("credit_account_rk"),
                                                        F.col("med").alias("c_med"), F.col("scale").alias("c_scale"))
     rows = postings.join(deb, "debet_account_rk", "left").join(cre, "credit_account_rk", "left") \
-        .join(by_day, "oper_date", "left")
+        .join(F.broadcast(by_day), "oper_date", "left")
     zd = F.coalesce(F.abs(log_size("debet_amount") - F.col("d_med")) / F.col("d_scale"), F.lit(0.0))
     zc = F.coalesce(F.abs(log_size("credit_amount") - F.col("c_med")) / F.col("c_scale"), F.lit(0.0))
     zday = F.coalesce(F.abs(log_size("debet_amount") - F.col("day_med")) / F.col("day_scale"), F.lit(0.0))

@@ -35,6 +35,10 @@ def test_single_days_of_the_grid_are_not_shuffled(spark, small_dir, by_size):
     assert plan.index("Generate explode") < plan.index("Exchange")
 
 
+def test_postings_are_not_shuffled_by_day_for_their_scores(spark, small_dir, by_size):
+    assert ("oper_date",) not in dealt_by(analytics.posting_anomaly_scores(spark, small_dir))
+
+
 def test_reports_follow_the_stream_when_nothing_is_broadcast(spark, small_dir, by_size):
     def rows(df):
         return sorted(map(str, df.collect()))
